@@ -62,3 +62,13 @@ def assert_same(df, con, sql: str) -> None:
                 assert math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6), (c, g, w)
             else:
                 assert a == b, (c, g, w)
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text ``DataFrame.explain`` prints."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
