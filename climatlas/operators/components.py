@@ -54,13 +54,13 @@ def connected_labels(spark: SparkSession, cells: DataFrame, step: float, tol: fl
                            .select(*NODE, "label"))
         best = (labels.unionByName(from_neighbours).groupBy(*NODE)
                 .agg(F.min("label").alias("label")))
-        pointer = best.select("grid", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"),
-                              F.col("label").alias("p_label"))
-        jumped = (best.join(pointer, (best.grid == pointer.grid)
-                            & (best.label["a"] == pointer.p_lat) & (best.label["b"] == pointer.p_lon),
-                            "left")
-                  .select(best.grid, best.lat, best.lon,
-                          F.least(best.label, F.coalesce(pointer.p_label, best.label)).alias("label"))
+        pointer = best.select(F.col("grid").alias("p_grid"), F.col("lat").alias("p_lat"),
+                              F.col("lon").alias("p_lon"), F.col("label").alias("p_label"))
+        jumped = (best.join(pointer, (F.col("grid") == F.col("p_grid"))
+                            & (F.col("label.a") == F.col("p_lat"))
+                            & (F.col("label.b") == F.col("p_lon")), "left")
+                  .select(*NODE, F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label")))
+                          .alias("label"))
                   .checkpoint())
         changed = (jumped.join(labels.select(*NODE, F.col("label").alias("old")), NODE)
                    .where(F.col("label") != F.col("old")).limit(1).count())
@@ -73,6 +73,8 @@ def connected_labels(spark: SparkSession, cells: DataFrame, step: float, tol: fl
 
 def connected_patches(spark: SparkSession, cells: DataFrame, step: float, tol: float) -> DataFrame:
     """``cells`` with their patch's representative cell and the patch's size."""
+    ensure_checkpoint_dir(spark)
+    cells = cells.checkpoint()
     labels = connected_labels(spark, cells, step, tol)
     sizes = labels.groupBy("grid", "patch_lat", "patch_lon").agg(
         F.count(F.lit(1)).alias("patch_cells"))
