@@ -27,3 +27,9 @@ def test_matches_reference_sql(spark, data_dir, query, sql):
 def test_list_counties_is_sorted_by_code_point(spark, data_dir):
     names = [r["county"] for r in annual.list_counties(spark, data_dir).collect()]
     assert names == sorted(names)
+
+
+def test_dataset_catalog(spark, data_dir):
+    from climatlas.plans import catalog
+    assert_same(catalog.dataset_catalog(spark, data_dir), duck_connection(data_dir),
+                catalog.DATASET_CATALOG_SQL)
