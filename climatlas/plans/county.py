@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from climatlas.functions.units import to_display_units
 from climatlas.operators.aggregation import baseline_mean, ensemble_mean, period_mean
 from climatlas.plans.annual import load_annual
-from climatlas.plans.grid import (CELL, cell_annual_means, clean_grid_values, grid_cell_table,
-                                  store_catalog, valid_grid, ROW_KEY, SCAN_COLUMNS, with_store_keys)
+from climatlas.plans.grid import (CELL, LANDED, SCAN_COLUMNS, cell_annual_means, distinct_rows,
+                                  grid_cell_table, store_catalog, valid_rows, with_store_keys)
 from climatlas.plans.regions import cell_mask, state_regions
 from climatlas.session import new_work_dir
 from climatlas.sinks.storage import list_names, path_exists, rename_path, write_marker
@@ -32,7 +32,7 @@ COUNTY_ANNUAL_KEYS = ["model", "scenario", "variable"]
 COUNTY_ANNUAL_COLUMNS = ["model", "scenario", "variable", "year", "fips", "county", "value"]
 # A mask of at most this many cells is broadcast to the tasks that label cell means.
 MASK_BROADCAST_ROWS = 2_000_000
-DEFAULT_STORES_PER_BATCH = 8
+DEFAULT_STORES_PER_BATCH = 32
 COMMITTED = "_committed"
 
 
@@ -65,24 +65,32 @@ def check_name_conflicts(regions: DataFrame) -> None:
 
 
 def county_annual_from(clean: DataFrame, mask: DataFrame) -> DataFrame:
-    """County annual means of clean grid rows, with every year of each store's span."""
-    annual = cell_annual_means(clean)
-    labelled = (annual.join(broadcast_lookup(mask, MASK_BROADCAST_ROWS), CELL)
-                .where(F.col("fips").isNotNull()))
+    """County annual means of deduplicated grid rows, with every year of each store's span.
+
+    One linear plan: cell annual means, the mask joined by broadcast when it is small,
+    county means (the unassigned group kept to find each store's span), the span by a
+    window over a store's county-year rows (never its raw rows), then each county's years
+    filled from a per-county year map, so no branch of the plan is computed twice.
+    """
     keys = COUNTY_ANNUAL_KEYS
-    means = labelled.groupBy(*keys, "year", "fips").agg(F.avg("value").alias("value"))
-    spans = annual.groupBy(*keys).agg(F.min("year").alias("y0"), F.max("year").alias("y1"))
-    counties = labelled.select(*keys, "fips", "county").distinct()
-    frame = (counties.join(spans, keys)
-             .select(*keys, "fips", "county",
-                     F.explode(F.sequence("y0", "y1")).alias("year")))
-    return (frame.join(means, keys + ["year", "fips"], "left")
-            .select(*COUNTY_ANNUAL_COLUMNS))
+    annual = cell_annual_means(clean)
+    labelled = annual.join(broadcast_lookup(mask, MASK_BROADCAST_ROWS), CELL, "left")
+    means = labelled.groupBy(*keys, "year", "fips", "county").agg(F.avg("value").alias("value"))
+    store = Window.partitionBy(*keys)
+    spans = (means.withColumn("y0", F.min("year").over(store))
+             .withColumn("y1", F.max("year").over(store)))
+    per_county = (spans.where(F.col("fips").isNotNull())
+                  .groupBy(*keys, "fips", "county", "y0", "y1")
+                  .agg(F.map_from_entries(F.collect_list(F.struct("year", "value"))).alias("by_year")))
+    filled = per_county.select(*keys, "fips", "county", "by_year",
+                               F.explode(F.sequence("y0", "y1")).alias("year"))
+    return filled.select(*keys, "year", "fips", "county",
+                         F.col("by_year")[F.col("year")].alias("value"))
 
 
 def build_mask(spark: SparkSession, grid: DataFrame, features: DataFrame) -> DataFrame:
     """The cell mask of every grid of valid stores (lazy)."""
-    cells = grid_cell_table(valid_grid(spark, grid))
+    cells = grid_cell_table(valid_rows(spark, grid))
     return cell_mask(cells, state_regions(features))
 
 
@@ -91,10 +99,9 @@ def county_annual_plan(spark: SparkSession, grid: DataFrame, features: DataFrame
     check_store_keys(store_catalog(grid))
     regions = state_regions(features)
     check_name_conflicts(regions)
-    valid = valid_grid(spark, grid)
-    mask = cell_mask(grid_cell_table(valid), regions)
-    clean = clean_grid_values(valid.dropDuplicates(ROW_KEY)).select(*SCAN_COLUMNS)
-    return county_annual_from(clean, mask)
+    rows = valid_rows(spark, grid)
+    mask = cell_mask(grid_cell_table(rows), regions)
+    return county_annual_from(distinct_rows(rows), mask)
 
 
 def load_county_annual(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +134,7 @@ def run_county_annual_build(spark: SparkSession, grid: DataFrame, features: Data
         mask_path = f"{mask_root}/{sorted(complete)[0]}"
     else:
         mask_path = f"{mask_root}/{uuid.uuid4().hex[:12]}"
-        cell_mask(grid_cell_table(valid_grid(spark, grid)), regions).write.parquet(mask_path)
+        cell_mask(grid_cell_table(valid_rows(spark, grid)), regions).write.parquet(mask_path)
     mask = spark.read.parquet(mask_path)
 
     done = set(list_names(spark, committed))
@@ -137,9 +144,8 @@ def run_county_annual_build(spark: SparkSession, grid: DataFrame, features: Data
         if stop_after_batches is not None and n >= stop_after_batches:
             break
         names = [s["store"] for s in batch]
-        rows = with_store_keys(grid.where(F.col("store").isin(names))).dropDuplicates(ROW_KEY)
-        clean = clean_grid_values(rows).select(*SCAN_COLUMNS)
-        out = county_annual_from(clean, mask)
+        rows = grid.where(F.col("store").isin(names)).select(*LANDED)
+        out = county_annual_from(distinct_rows(rows), mask)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("variable", "scenario", "model").parquet(table))
         for s in batch:
@@ -281,10 +287,10 @@ def grid_vs_csv_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def masked_clean_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean grid rows labelled with their county (cells outside every county dropped)."""
     grid = read_table(spark, data_dir, "grid_daily")
-    valid = valid_grid(spark, grid)
-    mask = cell_mask(grid_cell_table(valid),
+    rows = valid_rows(spark, grid)
+    mask = cell_mask(grid_cell_table(rows),
                      state_regions(read_table(spark, data_dir, "county_features")))
-    clean = clean_grid_values(valid.dropDuplicates(ROW_KEY)).select(*SCAN_COLUMNS)
+    clean = with_store_keys(distinct_rows(rows)).select(*SCAN_COLUMNS)
     return (clean.join(broadcast_lookup(mask, MASK_BROADCAST_ROWS), CELL)
             .where(F.col("fips").isNotNull()))
 

@@ -23,6 +23,7 @@ from climatlas.sources.tables import (broadcast_lookup, collect_lookup, read_mem
 STORE_KEYS = ["model", "scenario", "variable", "member", "grid"]
 CELL = ["grid", "lat", "lon"]
 ROW_KEY = ["store", "time", "iy", "ix"]
+LANDED = ["store", "time", "iy", "ix", "lat", "lon", "value"]
 SCAN_COLUMNS = STORE_KEYS + ["time", "year", "lat", "lon", "value"]
 CELL_ANNUAL_COLUMNS = STORE_KEYS + ["lat", "lon", "year", "n_steps", "n_values", "value"]
 # Fraction of rows a preview keeps, and its seed.
@@ -42,10 +43,42 @@ def store_catalog(grid: DataFrame) -> DataFrame:
         valid.alias("valid"))
 
 
+_CATALOG_CACHE: dict[tuple, list[str]] = {}
+
+
+def _input_signature(spark: SparkSession, df: DataFrame) -> tuple | None:
+    """Files behind a plain file scan with their sizes and modification times."""
+    try:
+        files = sorted(df.inputFiles())
+    except Exception:
+        return None
+    if not files:
+        return None
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        sig.append((f, status.getLen(), status.getModificationTime()))
+    return tuple(sig)
+
+
 def valid_store_names(grid: DataFrame) -> list[str]:
-    """Names of the valid stores (a metadata list, one entry per store)."""
+    """Names of the valid stores (a metadata list, one entry per store).
+
+    The list depends only on the input files; it is remembered per file set, size and
+    modification time, so that plans over unchanged inputs do not rescan the store column.
+    """
+    spark = grid.sparkSession
+    sig = _input_signature(spark, grid)
+    if sig is not None and sig in _CATALOG_CACHE:
+        return list(_CATALOG_CACHE[sig])
     rows = collect_lookup(store_catalog(grid).where(F.col("valid")).select("store"))
-    return sorted(r["store"] for r in rows)
+    names = sorted(r["store"] for r in rows)
+    if sig is not None:
+        _CATALOG_CACHE[sig] = names
+    return list(names)
 
 
 def with_store_keys(df: DataFrame) -> DataFrame:
@@ -56,10 +89,24 @@ def with_store_keys(df: DataFrame) -> DataFrame:
                      parts[3].alias("grid"))
 
 
+def valid_rows(spark: SparkSession, grid: DataFrame) -> DataFrame:
+    """Rows of valid stores, only the columns the atlas uses (repeats not yet removed)."""
+    names = valid_store_names(grid)
+    return grid.where(F.col("store").isin(names)).select(*LANDED)
+
+
 def valid_grid(spark: SparkSession, grid: DataFrame) -> DataFrame:
     """Rows of valid stores only, with their parsed keys (repeats not yet removed)."""
-    names = valid_store_names(grid)
-    return with_store_keys(grid.where(F.col("store").isin(names)))
+    return with_store_keys(valid_rows(spark, grid))
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Exact repeats once, with year and missing values made NULL.
+
+    Repeated rows are identical in every column, so a hash ``distinct`` over the landed
+    columns is the deduplication; its partial aggregate already drops repeats map-side.
+    """
+    return clean_grid_values(rows.select(*LANDED).distinct())
 
 
 def clean_grid_values(df: DataFrame) -> DataFrame:
@@ -70,8 +117,7 @@ def clean_grid_values(df: DataFrame) -> DataFrame:
 
 def clean_grid(spark: SparkSession, grid: DataFrame) -> DataFrame:
     """The clean grid: valid stores, exact repeats once, year and missing values set."""
-    rows = valid_grid(spark, grid).dropDuplicates(ROW_KEY)
-    return clean_grid_values(rows).select(*SCAN_COLUMNS)
+    return with_store_keys(distinct_rows(valid_rows(spark, grid))).select(*SCAN_COLUMNS)
 
 
 def load_clean_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +126,22 @@ def load_clean_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_cell_table(valid: DataFrame) -> DataFrame:
     """Distinct cells ``(grid, lat, lon)`` of valid store rows."""
+    if "grid" not in valid.columns:
+        valid = with_store_keys(valid.select("store", "lat", "lon").distinct())
     return valid.select(*CELL).distinct()
 
 
+def store_cell_annual(distinct: DataFrame) -> DataFrame:
+    """Each cell's annual mean per store name, from deduplicated rows."""
+    return distinct.groupBy("store", "lat", "lon", "year").agg(
+        F.count(F.lit(1)).alias("n_steps"), F.count("value").alias("n_values"),
+        F.avg("value").alias("value"))
+
+
 def cell_annual_means(clean: DataFrame) -> DataFrame:
     """Each cell's annual mean per store: steps, valid values and their mean."""
+    if "store" in clean.columns:
+        return with_store_keys(store_cell_annual(clean)).select(*CELL_ANNUAL_COLUMNS)
     return clean.groupBy(*STORE_KEYS, "lat", "lon", "year").agg(
         F.count(F.lit(1)).alias("n_steps"), F.count("value").alias("n_values"),
         F.avg("value").alias("value")).select(*CELL_ANNUAL_COLUMNS)
@@ -114,12 +171,14 @@ def grid_store_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and year: time steps, cells, valid and missing values."""
-    clean = load_clean_grid(spark, data_dir)
-    return clean.groupBy(*STORE_KEYS, "year").agg(
+    rows = distinct_rows(valid_rows(spark, read_table(spark, data_dir, "grid_daily")))
+    per_store = rows.groupBy("store", "year").agg(
         F.count_distinct("time").alias("n_steps"),
         F.count_distinct("lat", "lon").alias("n_cells"),
         F.count("value").alias("n_values"),
         F.count_if(F.col("value").isNull()).alias("n_missing"))
+    return with_store_keys(per_store).select(*STORE_KEYS, "year", "n_steps", "n_cells",
+                                             "n_values", "n_missing")
 
 
 def grid_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,14 +250,20 @@ def landing_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cells of each grid with the number of stores covering them."""
-    valid = valid_grid(spark, read_table(spark, data_dir, "grid_daily"))
-    return valid.groupBy(*CELL).agg(
-        F.count_distinct("model", "scenario", "variable", "member").alias("n_stores"))
+    rows = valid_rows(spark, read_table(spark, data_dir, "grid_daily"))
+    # A valid store name maps one-to-one to its (model, scenario, variable, member, grid).
+    per_store = with_store_keys(rows.select("store", "lat", "lon").distinct())
+    return per_store.groupBy(*CELL).agg(F.count(F.lit(1)).alias("n_stores"))
+
+
+def load_cell_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+    grid = read_table(spark, data_dir, "grid_daily")
+    return cell_annual_means(distinct_rows(valid_rows(spark, grid)))
 
 
 def cell_annual_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual mean of every grid cell for every store."""
-    return cell_annual_means(load_clean_grid(spark, data_dir))
+    return load_cell_annual(spark, data_dir)
 
 
 def grid_preview_sample(spark: SparkSession, data_dir: str,
@@ -224,7 +289,7 @@ def cell_period_means(annual: DataFrame, members: list[str], periods: DataFrame)
 
 def cell_period_mean_raster(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-resolution map: ensemble period mean of every grid cell, in display units."""
-    annual = cell_annual_means(load_clean_grid(spark, data_dir))
+    annual = load_cell_annual(spark, data_dir)
     return cell_period_means(annual, read_members(spark, data_dir),
                              read_table(spark, data_dir, "map_periods"))
 

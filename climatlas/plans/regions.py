@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from climatlas.functions.geometry import parse_polygons
 from climatlas.operators.spatial import assign_regions, containing_pairs
-from climatlas.plans.grid import clean_grid_values, grid_cell_table, valid_grid
+from climatlas.plans.grid import clean_grid_values, grid_cell_table, valid_rows, with_store_keys
 from climatlas.sources.tables import read_table
 
 # The atlas covers one state, selected by the two-digit prefix of the county code.
@@ -65,7 +65,7 @@ def county_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every grid cell with the state county that contains its centre, or NULL."""
     grid = read_table(spark, data_dir, "grid_daily")
-    cells = grid_cell_table(valid_grid(spark, grid))
+    cells = grid_cell_table(valid_rows(spark, grid))
     regions = state_regions(read_table(spark, data_dir, "county_features"))
     return cell_mask(cells, regions)
 
@@ -73,7 +73,7 @@ def region_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells contained by two or more features of any state, and the feature that wins."""
     grid = read_table(spark, data_dir, "grid_daily")
-    cells = grid_cell_table(valid_grid(spark, grid)).select(*MASK_KEYS)
+    cells = grid_cell_table(valid_rows(spark, grid)).select(*MASK_KEYS)
     regions = parse_regions(read_table(spark, data_dir, "county_features"))
     pairs = containing_pairs(cells, regions)
     grouped = pairs.groupBy(*MASK_KEYS).agg(
@@ -89,10 +89,11 @@ def mask_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells per county in the mask (and unassigned cells), with cells holding any value."""
     grid = read_table(spark, data_dir, "grid_daily")
-    clean = valid_grid(spark, grid)
-    mask = cell_mask(grid_cell_table(clean), state_regions(read_table(spark, data_dir,
-                                                                      "county_features")))
-    valued = (clean_grid_values(clean).where(F.col("value").isNotNull())
+    rows = valid_rows(spark, grid)
+    mask = cell_mask(grid_cell_table(rows), state_regions(read_table(spark, data_dir,
+                                                                     "county_features")))
+    valued = (with_store_keys(clean_grid_values(rows).where(F.col("value").isNotNull())
+                              .select("store", "lat", "lon").distinct())
               .select(*MASK_KEYS).distinct().withColumn("has_value", F.lit(True)))
     return (mask.join(valued, MASK_KEYS, "left")
             .groupBy("grid", "fips")
