@@ -26,6 +26,7 @@ from climatlas.plans.grid import (CELL, LANDED, SCAN_COLUMNS, cell_annual_means,
 from climatlas.plans.regions import cell_mask, state_regions
 from climatlas.session import new_work_dir
 from climatlas.sinks.storage import list_names, path_exists, rename_path, write_marker
+from climatlas.sources.metadata import remembered
 from climatlas.sources.tables import broadcast_lookup, collect_lookup, read_members, read_table
 
 COUNTY_ANNUAL_KEYS = ["model", "scenario", "variable"]
@@ -58,7 +59,7 @@ def check_name_conflicts(regions: DataFrame) -> None:
     conflicts = (regions.withColumn("state", F.substring("fips", 1, 2))
                  .groupBy("state", "county").agg(F.count_distinct("fips").alias("n"))
                  .where(F.col("n") >= 2))
-    found = conflicts.limit(5).collect()
+    found = remembered(conflicts, "conflicts", lambda: conflicts.limit(5).collect())
     if found:
         names = ", ".join(f"{r['county']} ({r['state']})" for r in found)
         raise BuildRefused(f"county names shared by several codes: {names}")

@@ -1,0 +1,44 @@
+"""Remembering small metadata results (lookup sizes, lookup rows, store lists).
+
+A value is kept per logical plan (its semantic hash) and per state of the files the
+plan reads (path, size, modification time), so a changed input is read again. Plans
+that read no files (made in memory) are never remembered.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+_CACHE: dict[tuple, Any] = {}
+
+
+def input_signature(df: DataFrame) -> tuple | None:
+    """``(path, size, modification time)`` of every file behind ``df``; None if none."""
+    try:
+        files = sorted(df.inputFiles())
+    except Exception:
+        return None
+    if not files:
+        return None
+    sc = df.sparkSession.sparkContext
+    jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
+    sig = []
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        sig.append((f, status.getLen(), status.getModificationTime()))
+    return tuple(sig)
+
+
+def remembered(df: DataFrame, kind: str, compute: Callable[[], Any]) -> Any:
+    """``compute()``, or its remembered result for the same plan over unchanged files."""
+    sig = input_signature(df)
+    if sig is None:
+        return compute()
+    key = (kind, df.semanticHash(), sig)
+    if key not in _CACHE:
+        _CACHE[key] = compute()
+    return _CACHE[key]

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from climatlas.sources.metadata import remembered
+
 # Largest lookup that is broadcast to every task or collected as a parameter list.
 MAX_LOOKUP_ROWS = 100_000
 
@@ -32,13 +34,13 @@ def broadcast_lookup(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFram
     A lookup above ``max_rows`` is returned unmarked, so that the optimizer plans an
     ordinary shuffle join for it instead.
     """
-    n = df.limit(max_rows + 1).count()
+    n = remembered(df, f"rows<={max_rows}", lambda: df.limit(max_rows + 1).count())
     return F.broadcast(df) if n <= max_rows else df
 
 
 def collect_lookup(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> list:
     """Collect a lookup used as a query parameter, refusing one that is not small."""
-    rows = df.limit(max_rows + 1).collect()
+    rows = remembered(df, f"collect<={max_rows}", lambda: df.limit(max_rows + 1).collect())
     if len(rows) > max_rows:
         raise ValueError(f"lookup has more than {max_rows} rows; join it instead of collecting")
     return rows
