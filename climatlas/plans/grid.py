@@ -24,6 +24,7 @@ STORE_KEYS = ["model", "scenario", "variable", "member", "grid"]
 CELL = ["grid", "lat", "lon"]
 ROW_KEY = ["store", "time", "iy", "ix"]
 LANDED = ["store", "time", "iy", "ix", "lat", "lon", "value"]
+DEDUP = ["store", "time", "lat", "lon", "value"]
 SCAN_COLUMNS = STORE_KEYS + ["time", "year", "lat", "lon", "value"]
 CELL_ANNUAL_COLUMNS = STORE_KEYS + ["lat", "lon", "year", "n_steps", "n_values", "value"]
 # Fraction of rows a preview keeps, and its seed.
@@ -71,10 +72,12 @@ def valid_grid(spark: SparkSession, grid: DataFrame) -> DataFrame:
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """Exact repeats once, with year and missing values made NULL.
 
-    Repeated rows are identical in every column, so a hash ``distinct`` over the landed
-    columns is the deduplication; its partial aggregate already drops repeats map-side.
+    Repeated rows are identical in every column, so a hash ``distinct`` is the
+    deduplication; its partial aggregate already drops repeats map-side. Within a store
+    the array indices and the cell centre name the same cell, so only the centre is
+    carried through the shuffle.
     """
-    return clean_grid_values(rows.select(*LANDED).distinct())
+    return clean_grid_values(rows.select(*DEDUP).distinct())
 
 
 def clean_grid_values(df: DataFrame) -> DataFrame:
