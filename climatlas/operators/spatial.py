@@ -60,3 +60,25 @@ def assign_regions(points: DataFrame, features: DataFrame, keys: list[str],
     won = pairs.groupBy(*keys).agg(winner.alias("w"))
     return (points.join(won, keys, "left")
             .select(*points.columns, F.col("w.fips").alias("fips"), F.col("w.county").alias("county")))
+
+
+def grid_sample_points(cells: DataFrame, sampling: str = "centre") -> DataFrame:
+    """The point at which each cell is tested against the outlines: ``x``, ``y``.
+
+    ``centre`` uses the cell's own centre, whatever the row order of its store.
+    ``extent`` spreads the cells evenly over the grid's outer coordinates, row 0 at the
+    northern edge (the layout of a rasterised mask); it needs ``iy`` and ``ix``. The
+    per-grid extent is one small aggregate joined back on the grid name.
+    """
+    if sampling == "centre":
+        return cells.withColumn("x", F.col("lon")).withColumn("y", F.col("lat"))
+    if sampling != "extent":
+        raise ValueError(f"unknown sampling {sampling!r}")
+    extent = cells.groupBy("grid").agg(
+        F.min("lon").alias("lon_min"), F.max("lon").alias("lon_max"),
+        F.min("lat").alias("lat_min"), F.max("lat").alias("lat_max"),
+        F.count_distinct("lon").alias("nx"), F.count_distinct("lat").alias("ny"))
+    joined = cells.join(extent, "grid")
+    x = F.col("lon_min") + (F.col("ix") + 0.5) * (F.col("lon_max") - F.col("lon_min")) / F.col("nx")
+    y = F.col("lat_max") - (F.col("iy") + 0.5) * (F.col("lat_max") - F.col("lat_min")) / F.col("ny")
+    return joined.select(*cells.columns, x.alias("x"), y.alias("y"))

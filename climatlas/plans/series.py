@@ -148,6 +148,19 @@ def chart(long: DataFrame, members: list[str], variable: str, scenario: str,
             .select(*keys, "kind", "model", "year", "n_models", "value", "baseline"))
 
 
+def time_series(long: DataFrame, members: list[str], variable: str = CHART_VARIABLE,
+                scenario: str = CHART_SCENARIO, county: str | None = None,
+                strict: bool = False) -> DataFrame:
+    """The chart of one county (or all counties with ``None``): member series, ensemble
+    mean and baseline, per folder. With ``strict`` an empty chart is an error."""
+    rows = chart(long, members, variable, scenario, per_county=county is not None)
+    if county is not None:
+        rows = rows.where(F.col("county") == county).drop("county")
+    if strict and rows.limit(1).count() == 0:
+        raise LookupError(f"no series for {variable} {scenario} {county or 'all counties'}")
+    return rows
+
+
 def county_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default chart: all-county tas, history spliced to ssp370, ensemble, baseline."""
     return chart(load_annual(spark, data_dir), read_members(spark, data_dir),

@@ -16,10 +16,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climatlas.functions.names import csv_name_is_valid, csv_name_parts, last_segment, parent_segment
+from climatlas.functions.names import csv_name_is_valid, csv_name_parts, parent_segment
 
 DATASET_KEYS = ["folder", "model", "scenario", "variable"]
 LONG_COLUMNS = DATASET_KEYS + ["year", "county", "value"]
@@ -122,6 +122,21 @@ def parse_annual_lines(lines: DataFrame) -> AnnualParse:
     return AnnualParse(files=files, cells=cells)
 
 
+class UnreadableFiles(ValueError):
+    """Files or cells could not be read and the caller asked for strict reading."""
+
+
+def read_annual(lines: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The long table and the rejects; with ``strict``, any reject is an error."""
+    parsed = parse_annual_lines(lines)
+    rejects = parsed.rejects()
+    if strict:
+        found = rejects.limit(5).collect()
+        if found:
+            raise UnreadableFiles(", ".join(f"{r['path']}: {r['reason']}" for r in found))
+    return parsed.long(), rejects
+
+
 def annual_long(lines: DataFrame) -> DataFrame:
     """Long county annual table ``(folder, model, scenario, variable, year, county, value)``."""
     return parse_annual_lines(lines).long()
