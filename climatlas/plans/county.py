@@ -25,7 +25,7 @@ from climatlas.plans.grid import (CELL, LANDED, SCAN_COLUMNS, cell_annual_means,
                                   grid_cell_table, store_catalog, valid_rows, with_store_keys)
 from climatlas.plans.regions import cell_mask, state_regions
 from climatlas.session import new_work_dir
-from climatlas.sinks.storage import list_names, path_exists, rename_path, write_marker
+from climatlas.sinks.storage import delete_own_path, list_names, path_exists, rename_path, write_marker
 from climatlas.sources.metadata import remembered
 from climatlas.sources.tables import broadcast_lookup, collect_lookup, read_members, read_table
 
@@ -216,6 +216,7 @@ def write_annual_csvs(spark: SparkSession, lines: DataFrame, out_dir: str) -> li
         for p in parts:
             rename_path(spark, f"{staging}/{folder}/{p}", f"{out_dir}/{name}")
             written.append(name)
+    delete_own_path(spark, staging)
     return sorted(written)
 
 

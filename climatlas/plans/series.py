@@ -17,7 +17,7 @@ from climatlas.operators.splice import file_series, future_targets, splice_histo
 from climatlas.plans.annual import ANNUAL_CTES, load_annual
 from climatlas.sources.tables import read_members
 
-# The reference window of the atlas chart, inclusive.
+# The baseline window of the atlas chart, inclusive.
 BASELINE_START, BASELINE_END = 1980, 2014
 # The chart's default variable and scenario.
 CHART_VARIABLE, CHART_SCENARIO = "tas", "ssp370"
