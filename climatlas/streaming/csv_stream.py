@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from climatlas.functions.names import csv_name_parts, parent_segment
 from climatlas.sinks.storage import delete_own_path, path_exists
 from climatlas.sources.annual_csv import DATASET_KEYS, LONG_COLUMNS, parse_annual_lines
-from climatlas.sources.tables import collect_lookup
+from climatlas.sources.tables import broadcast_lookup, collect_lookup
 
 
 class CsvStreamTables:
@@ -43,7 +43,7 @@ def _replace_rows(spark: SparkSession, path: str, new: DataFrame, replaced: Data
     columns = new.columns
     if path_exists(spark, path):
         old = spark.read.parquet(path).select(*columns)
-        kept = old.join(F.broadcast(replaced.select(*keys).distinct()), keys, "left_anti")
+        kept = old.join(broadcast_lookup(replaced.select(*keys).distinct()), keys, "left_anti")
         merged = kept.unionByName(new)
     else:
         merged = new
