@@ -73,11 +73,15 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     """Exact repeats once, with year and missing values made NULL.
 
     Repeated rows are identical in every column, so a hash ``distinct`` is the
-    deduplication; its partial aggregate already drops repeats map-side. Within a store
-    the array indices and the cell centre name the same cell, so only the centre is
+    deduplication. Rows are first clustered by store and cell, the one shuffle of raw
+    rows: the distinct and every later per-cell aggregate (cell-year means) then run in
+    the same tasks without another exchange. A cell holds one store's time steps, so no
+    task receives more than one cell's series per store, however hot the store. Within a
+    store the array indices and the cell centre name the same cell, so only the centre is
     carried through the shuffle.
     """
-    return clean_grid_values(rows.select(*DEDUP).distinct())
+    clustered = rows.select(*DEDUP).repartition("store", "lat", "lon")
+    return clean_grid_values(clustered.distinct())
 
 
 def clean_grid_values(df: DataFrame) -> DataFrame:
