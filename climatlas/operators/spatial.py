@@ -53,13 +53,18 @@ def assign_regions(points: DataFrame, features: DataFrame, keys: list[str],
                    tile: float = DEFAULT_TILE_DEGREES) -> DataFrame:
     """Label each point with the containing feature of greatest ``ord``, or NULL.
 
-    Points outside every feature are kept with NULL ``fips`` and ``county``.
+    One pass over the points: a left join with the tiled features keeps points that meet
+    no tile, and ``max_by`` over the ``ord`` of containing features only (NULL
+    otherwise) picks the winner, or NULL when no feature contains the point.
     """
-    pairs = containing_pairs(points.select(*keys), features, tile)
-    winner = F.max_by(F.struct("fips", "county"), "ord")
-    won = pairs.groupBy(*keys).agg(winner.alias("w"))
-    return (points.join(won, keys, "left")
-            .select(*points.columns, F.col("w.fips").alias("fips"), F.col("w.county").alias("county")))
+    tiled = feature_tiles(features.select("ord", "fips", "county", "polygons"), tile)
+    pts = (points.select(*keys).withColumn("tx", _tile(F.col("lon"), tile))
+           .withColumn("ty", _tile(F.col("lat"), tile)))
+    pairs = pts.join(tiled, ["tx", "ty"], "left")
+    inside = F.coalesce(polygons_contain(F.col("polygons"), F.col("lon"), F.col("lat")), F.lit(False))
+    ranked = pairs.withColumn("ord_inside", F.when(inside, F.col("ord")))
+    won = ranked.groupBy(*keys).agg(F.max_by(F.struct("fips", "county"), "ord_inside").alias("w"))
+    return won.select(*keys, F.col("w.fips").alias("fips"), F.col("w.county").alias("county"))
 
 
 def grid_sample_points(cells: DataFrame, sampling: str = "centre") -> DataFrame:
