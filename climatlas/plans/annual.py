@@ -18,7 +18,7 @@ from climatlas.functions.units import to_display_units
 from climatlas.operators.aggregation import all_counties_mean
 from climatlas.operators.lookups import lookup_fips
 from climatlas.session import new_work_dir
-from climatlas.sinks.tables import merge_by_dataset, read_partitioned, write_partitioned
+from climatlas.sinks.tables import merge_by_dataset, read_partitioned
 from climatlas.sources.annual_csv import DATASET_KEYS, LONG_COLUMNS, parse_annual_lines
 from climatlas.sources.tables import read_members, read_table
 

@@ -89,12 +89,6 @@ def county_annual_from(clean: DataFrame, mask: DataFrame) -> DataFrame:
                          F.col("by_year")[F.col("year")].alias("value"))
 
 
-def build_mask(spark: SparkSession, grid: DataFrame, features: DataFrame) -> DataFrame:
-    """The cell mask of every grid of valid stores (lazy)."""
-    cells = grid_cell_table(valid_rows(spark, grid))
-    return cell_mask(cells, state_regions(features))
-
-
 def county_annual_plan(spark: SparkSession, grid: DataFrame, features: DataFrame) -> DataFrame:
     """The whole county annual table as one lazy plan (no output written)."""
     check_store_keys(store_catalog(grid))

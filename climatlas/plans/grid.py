@@ -64,11 +64,6 @@ def valid_rows(spark: SparkSession, grid: DataFrame) -> DataFrame:
     return grid.where(F.col("store").isin(names)).select(*LANDED)
 
 
-def valid_grid(spark: SparkSession, grid: DataFrame) -> DataFrame:
-    """Rows of valid stores only, with their parsed keys (repeats not yet removed)."""
-    return with_store_keys(valid_rows(spark, grid))
-
-
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """Exact repeats once, with year and missing values made NULL.
 

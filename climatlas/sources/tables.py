@@ -8,8 +8,6 @@ helpers here check that before broadcasting or collecting them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,27 +49,3 @@ def read_members(spark: SparkSession, data_dir: str) -> list[str]:
     rows = collect_lookup(read_table(spark, data_dir, "ensemble_models")
                           .select("model", "position").orderBy("position", "model"))
     return [r["model"] for r in rows]
-
-
-@dataclass(frozen=True)
-class Period:
-    period: str
-    label: str
-    is_hist: bool
-    start_year: int
-    end_year: int
-
-
-def read_periods(spark: SparkSession, data_dir: str) -> list[Period]:
-    """The map periods, with inclusive year bounds."""
-    rows = collect_lookup(read_table(spark, data_dir, "map_periods")
-                          .select("period", "label", "is_hist", "start_year", "end_year"))
-    return [Period(r["period"], r["label"], bool(r["is_hist"]), int(r["start_year"]),
-                   int(r["end_year"])) for r in rows]
-
-
-def periods_frame(spark: SparkSession, periods: list[Period]) -> DataFrame:
-    """A small DataFrame of periods, for joins."""
-    return spark.createDataFrame(
-        [(p.period, p.label, p.is_hist, p.start_year, p.end_year) for p in periods],
-        "period STRING, label STRING, is_hist BOOLEAN, start_year INT, end_year INT")

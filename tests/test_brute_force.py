@@ -6,7 +6,6 @@ import os
 from collections import defaultdict, deque
 
 import numpy as np
-import pytest
 
 from climatlas.plans import county, grid, regions
 from climatlas.sources.tables import read_table
