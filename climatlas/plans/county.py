@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from climatlas.functions.units import to_display_units
 from climatlas.operators.aggregation import baseline_mean, ensemble_mean, period_mean
+from climatlas.operators.lookups import attach_labels
 from climatlas.plans.annual import load_annual
 from climatlas.plans.grid import (CELL, LANDED, SCAN_COLUMNS, cell_annual_means, distinct_rows,
                                   grid_cell_table, store_catalog, valid_rows, with_store_keys)
@@ -266,6 +267,32 @@ def grid_county_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("kind", "model", "year", "n_models", "value", "baseline"))
 
 
+def grid_layers_from(annual: DataFrame, members: list[str], periods: DataFrame,
+                     variables: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Labelled ensemble maps of every variable, scenario and valid period from a county
+    annual table keyed by code (display units, each member model counted once)."""
+    rows = annual.where(F.col("model").isin(members))
+    paired = rows.join(broadcast_lookup(periods.select("period", "is_hist", "start_year",
+                                                       "end_year")),
+                       (F.col("scenario") == F.lit("hist")) == F.col("is_hist"))
+    per_model = (period_mean(paired, ["model", "scenario", "variable", "period", "fips", "county"],
+                             F.col("start_year"), F.col("end_year"))
+                 .withColumn("value", to_display_units("value", "variable")))
+    ens = ensemble_mean(per_model, ["variable", "scenario", "period", "fips", "county"])
+    labelled = attach_labels(ens, variables, scenarios, periods)
+    return labelled.select("variable", "scenario", "period", "fips", "county", "n_models", "value",
+                           "variable_label", "unit_label", "range_min", "range_max",
+                           "scenario_label", "period_label")
+
+
+def grid_atlas_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled ensemble map built from the grid instead of the downloaded files."""
+    return grid_layers_from(load_county_annual(spark, data_dir), read_members(spark, data_dir),
+                            read_table(spark, data_dir, "map_periods"),
+                            read_table(spark, data_dir, "atlas_variables"),
+                            read_table(spark, data_dir, "atlas_scenarios"))
+
+
 def grid_vs_csv_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """County annual means rebuilt from the grid against the downloaded annual files."""
     grid_rows = load_county_annual(spark, data_dir).select(

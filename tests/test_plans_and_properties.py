@@ -77,3 +77,16 @@ def test_each_cell_has_at_most_one_county(spark, sf001):
     mask = region_mask(spark, sf001)
     assert mask.count() == mask.select("grid", "lat", "lon").distinct().count()
     assert mask.where(F.col("fips").isNotNull() & ~F.col("fips").startswith("48")).count() == 0
+
+
+def test_grid_layers_contain_the_grid_default_map(spark, sf001):
+    layers = county.grid_atlas_map_layers(spark, sf001).where(
+        (F.col("variable") == "tas") & (F.col("scenario") == "ssp370") & (F.col("period") == "2035-2065"))
+    got = {r.fips: (r.county, r.n_models, r.value) for r in layers.collect()}
+    want = {r.fips: (r.county, r.n_models, r.value) for r in county.grid_county_period_map(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k][:2] == want[k][:2]
+        assert got[k][2] == pytest.approx(want[k][2], rel=1e-12)
+    labels = county.grid_atlas_map_layers(spark, sf001).select("variable_label", "period_label").distinct().collect()
+    assert all(r.variable_label and r.period_label for r in labels)
