@@ -53,9 +53,13 @@ def valid_store_names(grid: DataFrame) -> list[str]:
 def with_store_keys(df: DataFrame) -> DataFrame:
     """Add ``model, scenario, variable, member, grid`` parsed from ``store``."""
     parts = store_name_parts("store")
-    return df.select("*", parts[0].alias("model"), parts[1].alias("scenario"),
-                     store_variable("store").alias("variable"), parts[2].alias("member"),
-                     parts[3].alias("grid"))
+
+    def part(i: int):
+        return F.try_element_at(parts, F.lit(i + 1))
+
+    return df.select("*", part(0).alias("model"), part(1).alias("scenario"),
+                     store_variable("store").alias("variable"), part(2).alias("member"),
+                     part(3).alias("grid"))
 
 
 def valid_rows(spark: SparkSession, grid: DataFrame) -> DataFrame:

@@ -144,3 +144,14 @@ def test_scalar_functions(spark):
     cleaned = [r[0] for r in v.select(clean_grid_value("value")).collect()]
     assert cleaned[:3] == [None, None, None] and cleaned[3] == 2.5
     assert not math.isnan(cleaned[3])
+
+
+def test_malformed_store_names_never_fail_parsing(spark):
+    # Made-up store names, several of them malformed on purpose.
+    from climatlas.plans.grid import store_catalog, with_store_keys
+    names = ["tas/A_hist_r1_g", "tas/A", "noslash", "tas/A_hist_r1", "/A_b_c_d", "tas/A__r1_g", "tas/A_b_c_d_e"]
+    df = spark.createDataFrame([(n,) for n in names], "store STRING")
+    got = {r.store: r.valid for r in store_catalog(df).collect()}
+    assert got == {"tas/A_hist_r1_g": True, "tas/A": False, "noslash": False, "tas/A_hist_r1": False,
+                   "/A_b_c_d": False, "tas/A__r1_g": False, "tas/A_b_c_d_e": False}
+    assert len(with_store_keys(df).collect()) == len(names)
