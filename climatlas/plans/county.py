@@ -2,8 +2,10 @@
 
 The county annual value of a store and year is a mean of means: each cell's mean over
 the year's time steps, then the unweighted mean of the county's cell means. The cell
-mask is computed once per grid, stored, and joined to every store's cell means (it is
-broadcast when its size allows, otherwise joined by shuffle).
+mask is computed once per grid and joined to every store's cell means; adaptive
+execution broadcasts it when its runtime size is under the broadcast threshold and
+otherwise joins by shuffle on the cell. In one plan, the cell list and the cleaned rows
+come from the same clustered shuffle of raw rows, which Spark reuses.
 
 The build job commits store by store: each batch of stores is written with dynamic
 partition overwrite into ``variable=/scenario=/model=`` folders, so a stopped job never
@@ -22,8 +24,9 @@ from climatlas.functions.units import to_display_units
 from climatlas.operators.aggregation import baseline_mean, ensemble_mean, period_mean
 from climatlas.operators.lookups import attach_labels
 from climatlas.plans.annual import load_annual
-from climatlas.plans.grid import (CELL, LANDED, SCAN_COLUMNS, cell_annual_means, distinct_rows,
-                                  grid_cell_table, store_catalog, valid_rows, with_store_keys)
+from climatlas.plans.grid import (CELL, LANDED, SCAN_COLUMNS, cell_annual_means, clean_grid_values,
+                                  cluster_rows, clustered_cells, distinct_rows, grid_cell_table,
+                                  store_catalog_rows, valid_rows, with_store_keys)
 from climatlas.plans.regions import cell_mask, state_regions
 from climatlas.session import new_work_dir
 from climatlas.sinks.storage import delete_own_path, list_names, path_exists, rename_path, write_marker
@@ -42,10 +45,9 @@ class BuildRefused(ValueError):
     """The inputs would make the county annual table ambiguous."""
 
 
-def check_store_keys(catalog: DataFrame) -> list[dict]:
+def check_store_keys(grid: DataFrame) -> list[dict]:
     """Valid stores as dicts; refuse two valid stores with the same dataset key."""
-    rows = collect_lookup(catalog.where(F.col("valid"))
-                          .select("store", "model", "scenario", "variable", "grid"))
+    rows = [r for r in store_catalog_rows(grid) if r["valid"]]
     seen: dict[tuple, str] = {}
     for r in rows:
         key = (r["model"], r["scenario"], r["variable"])
@@ -76,7 +78,9 @@ def county_annual_from(clean: DataFrame, mask: DataFrame) -> DataFrame:
     """
     keys = COUNTY_ANNUAL_KEYS
     annual = cell_annual_means(clean)
-    labelled = annual.join(broadcast_lookup(mask, MASK_BROADCAST_ROWS), CELL, "left")
+    # No hint: adaptive execution broadcasts the mask when its runtime size is under the
+    # broadcast threshold and otherwise joins by shuffle on the cell.
+    labelled = annual.join(mask, CELL, "left")
     means = labelled.groupBy(*keys, "year", "fips", "county").agg(F.avg("value").alias("value"))
     store = Window.partitionBy(*keys)
     spans = (means.withColumn("y0", F.min("year").over(store))
@@ -92,12 +96,12 @@ def county_annual_from(clean: DataFrame, mask: DataFrame) -> DataFrame:
 
 def county_annual_plan(spark: SparkSession, grid: DataFrame, features: DataFrame) -> DataFrame:
     """The whole county annual table as one lazy plan (no output written)."""
-    check_store_keys(store_catalog(grid))
+    check_store_keys(grid)
     regions = state_regions(features)
     check_name_conflicts(regions)
-    rows = valid_rows(spark, grid)
-    mask = cell_mask(grid_cell_table(rows), regions)
-    return county_annual_from(distinct_rows(rows), mask)
+    clustered = cluster_rows(valid_rows(spark, grid))
+    mask = cell_mask(clustered_cells(clustered), regions)
+    return county_annual_from(clean_grid_values(clustered.distinct()), mask)
 
 
 def load_county_annual(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +121,7 @@ def run_county_annual_build(spark: SparkSession, grid: DataFrame, features: Data
     Returns the table folder. ``stop_after_batches`` ends the run early, as a stop
     would; running again with the same inputs completes the table.
     """
-    stores = check_store_keys(store_catalog(grid))
+    stores = check_store_keys(grid)
     regions = state_regions(features)
     check_name_conflicts(regions)
     table = f"{out_dir}/county_annual"
@@ -310,12 +314,11 @@ def grid_vs_csv_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def masked_clean_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean grid rows labelled with their county (cells outside every county dropped)."""
     grid = read_table(spark, data_dir, "grid_daily")
-    rows = valid_rows(spark, grid)
-    mask = cell_mask(grid_cell_table(rows),
+    clustered = cluster_rows(valid_rows(spark, grid))
+    mask = cell_mask(clustered_cells(clustered),
                      state_regions(read_table(spark, data_dir, "county_features")))
-    clean = with_store_keys(distinct_rows(rows)).select(*SCAN_COLUMNS)
-    return (clean.join(broadcast_lookup(mask, MASK_BROADCAST_ROWS), CELL)
-            .where(F.col("fips").isNotNull()))
+    clean = with_store_keys(clean_grid_values(clustered.distinct())).select(*SCAN_COLUMNS)
+    return clean.join(mask, CELL).where(F.col("fips").isNotNull())
 
 
 def county_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,10 +44,14 @@ def store_catalog(grid: DataFrame) -> DataFrame:
         valid.alias("valid"))
 
 
+def store_catalog_rows(grid: DataFrame) -> list:
+    """The store catalogue collected once (a metadata list, one entry per store)."""
+    return collect_lookup(store_catalog(grid))
+
+
 def valid_store_names(grid: DataFrame) -> list[str]:
-    """Names of the valid stores (a metadata list, one entry per store)."""
-    rows = collect_lookup(store_catalog(grid).where(F.col("valid")).select("store"))
-    return sorted(r["store"] for r in rows)
+    """Names of the valid stores."""
+    return sorted(r["store"] for r in store_catalog_rows(grid) if r["valid"])
 
 
 def with_store_keys(df: DataFrame) -> DataFrame:
@@ -79,8 +83,17 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     store the array indices and the cell centre name the same cell, so only the centre is
     carried through the shuffle.
     """
-    clustered = rows.select(*DEDUP).repartition("store", "lat", "lon")
-    return clean_grid_values(clustered.distinct())
+    return clean_grid_values(cluster_rows(rows).distinct())
+
+
+def cluster_rows(rows: DataFrame) -> DataFrame:
+    """Landed rows hash-partitioned by store and cell: the one shuffle of raw rows."""
+    return rows.select(*DEDUP).repartition("store", "lat", "lon")
+
+
+def clustered_cells(clustered: DataFrame) -> DataFrame:
+    """Distinct cells ``(grid, lat, lon)`` from clustered rows (no further raw shuffle)."""
+    return with_store_keys(clustered.select("store", "lat", "lon").distinct()).select(*CELL).distinct()
 
 
 def clean_grid_values(df: DataFrame) -> DataFrame:
@@ -136,8 +149,7 @@ def scan_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_store_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores whose names do not carry the expected keys, with their distinct row counts."""
     grid = read_table(spark, data_dir, "grid_daily")
-    bad = collect_lookup(store_catalog(grid).where(~F.col("valid")).select("store"))
-    names = [r["store"] for r in bad]
+    names = sorted(r["store"] for r in store_catalog_rows(grid) if not r["valid"])
     return (grid.where(F.col("store").isin(names)).distinct()
             .groupBy("store").agg(F.count(F.lit(1)).alias("n_rows"))
             .select("store", F.lit("bad name").alias("reason"), "n_rows"))

@@ -144,7 +144,9 @@ def test_preview_sample_is_a_subset_without_repeats(spark, data_dir):
 
 
 def test_exported_csvs_read_back_exactly(spark, data_dir, tmp_path):
-    annual = county.load_county_annual(spark, data_dir)
+    # Materialised once: sums over shuffled rows may differ in the last bit between runs,
+    # and the export is of a stored table.
+    annual = county.load_county_annual(spark, data_dir).checkpoint()
     lines = county.annual_csv_lines(annual)
     written = county.write_annual_csvs(spark, lines, str(tmp_path / "csv"))
     stored = {(r["model"], r["scenario"], r["variable"], r["year"], r["county"]): r["value"]
