@@ -167,3 +167,19 @@ def test_exported_csvs_read_back_exactly(spark, data_dir, tmp_path):
             for c, f in zip(header[1:], fields[1:]):
                 back[(m, s, v, int(fields[0]), c)] = float(f) if f else None
     assert back == stored
+
+
+def test_hot_cells_match_reference_sql(spark, data_dir):
+    con = duck_connection(data_dir)
+    sql = f"""WITH r AS ({grid.CELL_PERIOD_MEAN_RASTER_SQL}),
+    f AS (SELECT grid, lat, lon, value AS fv FROM r
+          WHERE variable = 'tas' AND scenario = 'ssp370' AND period = '2070-2100'),
+    p AS (SELECT grid, lat, lon, value AS pv FROM r
+          WHERE variable = 'tas' AND scenario = 'hist' AND period = '1985-2015'),
+    c AS (SELECT grid, lat, lon, fv - pv AS change FROM f JOIN p USING (grid, lat, lon)
+          WHERE fv - pv IS NOT NULL),
+    m AS (SELECT grid, avg(change) AS mean_change FROM c GROUP BY grid)
+    SELECT grid, lat, lon FROM c JOIN m USING (grid) WHERE change > mean_change"""
+    want = {tuple(r) for r in con.execute(sql).fetchall()}
+    got = {(r["grid"], r["lat"], r["lon"]) for r in grid.hotspot_patches(spark, data_dir).collect()}
+    assert got == want
