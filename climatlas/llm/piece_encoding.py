@@ -14,9 +14,10 @@ from __future__ import annotations
 import functools
 import hashlib
 import heapq
+import math
 import os
 import re
-from collections.abc import Iterator
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,9 @@ from climatlas.llm.text import slices
 from climatlas.sources.tables import read_table
 
 SPACE = "▁"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 300_000
+#: Longer words are merged with a queue, which takes n log n steps instead of n squared.
+SHORT_WORD = 48
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
 
@@ -95,22 +98,40 @@ class PieceEncoder:
         self.prefix, self.squeeze = rules.add_dummy_prefix, rules.remove_extra_whitespaces
         self.pieces = [p.piece for p in proto.pieces]
         self.types = [p.type for p in proto.pieces]
-        self.merges = {p.piece: (-p.score, i) for i, p in enumerate(proto.pieces) if p.type == _NORMAL}
+        self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == _NORMAL}
+        self.ranks = {p.piece: -p.score for p in proto.pieces if p.type == _NORMAL}
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == _BYTE}
         self.unknown = self.types.index(_UNKNOWN)
-        self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.merges)
+        self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
+        self.surfaces = [self._surface(i) for i in range(len(self.pieces))]
         self.known: dict[str, tuple[int, bytes, bytes, bytes]] = {}
-
-    def merge(self, text: str) -> Iterator[tuple[int, int]]:
-        """Id and length in characters of each piece: the best-scored pair merges first."""
-        parts: list[str] = list(text)
+        self.before = self.known
+
+    def merge(self, text: str) -> list[str]:
+        """Parts of ``text`` after merging, again and again, the best-scored adjacent pair."""
+        parts = list(text)
+        if len(parts) > SHORT_WORD:
+            return self._merge_long(parts)
+        rank, never = self.ranks.get, math.inf
+        ranks = [rank(a + b, never) for a, b in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < never:
+            i = ranks.index(best)
+            parts[i] += parts.pop(i + 1)
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank(parts[i - 1] + parts[i], never)
+            if i < len(ranks):
+                ranks[i] = rank(parts[i] + parts[i + 1], never)
+        return parts
+
+    def _merge_long(self, parts: list[str]) -> list[str]:
         right = list(range(1, len(parts) + 1))
         left = list(range(-1, len(parts) - 1))
         queue: list[tuple[float, int, str]] = []
 
         def offer(a: int, b: int) -> None:
-            if a >= 0 and b < len(parts) and (rank := self.merges.get(pair := parts[a] + parts[b])):
-                heapq.heappush(queue, (rank[0], a, pair))
+            if a >= 0 and b < len(parts) and (rank := self.ranks.get(pair := parts[a] + parts[b])) is not None:
+                heapq.heappush(queue, (rank, a, pair))
 
         for i in range(len(parts) - 1):
             offer(i, i + 1)
@@ -125,30 +146,32 @@ class PieceEncoder:
                 left[right[a]] = a
             offer(left[a], a)
             offer(a, right[a])
-        for part in filter(None, parts):
-            if found := self.merges.get(part):
-                yield found[1], len(part)
-            elif self.bytes:
-                coded = part.encode()
-                for k, byte in enumerate(coded):
-                    yield self.bytes[byte], int(k == len(coded) - 1)
-            else:
-                yield self.unknown, 1
+        return [p for p in parts if p]
 
     def _word(self, text: str, sizes: list[int]) -> tuple[int, bytes, bytes, bytes]:
         """Number of ids, their decimal text, the original bytes of each, and the decoded text."""
         ids, spans, at = [], [], 0
-        for piece, length in self.merge(text):
-            ids.append(piece)
-            spans.append(sum(sizes[at:at + length]))
-            at += length
-        return len(ids), ",".join(map(str, ids)).encode(), np.array(spans, "<u4").tobytes(), self.decoded(ids)
-
-    def decoded(self, ids: list[int]) -> bytes:
-        """The text of ``ids`` with a space for each mark, and that of the dummy prefix."""
-        out = [bytes([int(self.pieces[i][1:-1], 16)]) if self.types[i] == _BYTE else b"" if self.types[i] == _CONTROL
-               else " ⁇ ".encode() if i == self.unknown else self.pieces[i].replace(SPACE, " ").encode() for i in ids]
-        return b"".join(out)
+        for part in self.merge(text):
+            size = sum(sizes[at:at + len(part)])
+            at += len(part)
+            if (piece := self.ids.get(part)) is not None:
+                ids.append(piece)
+            elif self.bytes:  # an unknown character: one id for each of its bytes
+                coded = part.encode()
+                ids += [self.bytes[byte] for byte in coded]
+                spans += [0] * (len(coded) - 1)
+            else:
+                ids.append(self.unknown)
+            spans.append(size)
+        return len(ids), ",".join(map(str, ids)).encode(), array("I", spans).tobytes(), b"".join([self.surfaces[i] for i in ids])
+
+    def _surface(self, piece: int) -> bytes:
+        """What an id decodes to, with a space for each mark."""
+        if self.types[piece] == _BYTE:
+            return bytes([int(self.pieces[piece][1:-1], 16)])
+        if self.types[piece] == _CONTROL:
+            return b""
+        return " ⁇ ".encode() if piece == self.unknown else self.pieces[piece].replace(SPACE, " ").encode()
 
     def encode(self, text: str) -> tuple[int, bytes, np.ndarray, bytes]:
         """Number of ids, ids in decimals with commas, end of each piece in the original, decoded text.
@@ -156,14 +179,18 @@ class PieceEncoder:
         The first piece begins at byte 0 and each other one where the last ended.
         """
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+            self.before, self.known = self.known, {}
         known = self.known
         plain = not (self.normalize.units or self.squeeze or SPACE in text or "  " in text) and self.by_word and self.prefix
         if plain and text and text[0] != " " and text[-1] != " ":
             found = text.split(" ")
-            for word in set(found) - known.keys():
-                known[word] = self._word(SPACE + word, [1, *(len(c.encode()) for c in word)])
-            parts = [known[word] for word in found]
+            parts = list(map(known.get, found))
+            if None in parts:
+                for word in found:
+                    if word not in known:
+                        known[word] = self.before.get(word) or self._word(
+                            SPACE + word, [1] * (len(word) + 1) if word.isascii() else [1, *(len(c.encode()) for c in word)])
+                parts = [known[word] for word in found]
             extra = 1  # the first word has no space of its own
         else:
             text, sizes = self.normalize(text)
