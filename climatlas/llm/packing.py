@@ -18,7 +18,6 @@ from __future__ import annotations
 import functools
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +32,8 @@ from climatlas.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 MAX_SEGMENTS = 256
 END_ID = 2
-WINDOW = 1024
-CACHED_WORDS = 300_000
+WINDOW = 512
+CACHED_WORDS = 600_000
 
 _SCHEMA = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
            "loss_tokens long")
@@ -51,33 +50,57 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
         self.before: dict[bytes, bytes] = {}
 
+    def _encode(self, new: list[bytes]) -> list[bytes]:
+        """Ids of each of ``new``; words of letters are coded as one text and parted at word ends."""
+        texts = [w.decode() for w in new]
+        if all(map(str.isalpha, texts)):
+            ids = np.array(self.tokenizer.encode(" ".join(texts), add_special_tokens=False).ids, "<u4")
+            ends = (np.flatnonzero(self.closes[ids]) + 1) * 4
+            if len(ends) == len(new):
+                data = ids.tobytes()
+                return [data[i:j] for i, j in zip([0, *ends.tolist()], ends.tolist())]
+        coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(c.ids, "<u4").tobytes() for c in coded]
+
     def _learn(self, new: set[bytes]) -> None:
         known, before = self.known, self.before
-        split = {}
+        split, unknown = {}, set()
         for word in new:
             if (value := before.get(word)) is not None:
                 known[word] = value
                 continue
             stem = word.lower()
-            cut = len(stem) - (len(stem) > 1 and stem[-1] in b".," and stem[-2:-1].isalnum())
-            split[word] = stem[:cut], stem[cut:]
-        unknown = list({part for parts in split.values() for part in parts} - known.keys())
-        for at in range(0, len(unknown), 10_000):
-            some = unknown[at:at + 10_000]
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            known.update(zip(some, (array("I", c.ids).tobytes() for c in coded)))
-        known.update({word: known[stem] + known[stop] for word, (stem, stop) in split.items()})
+            cut = split[word] = len(stem) - (len(stem) > 1 and stem[-1] in b".," and stem[-2:-1].isalnum())
+            unknown.add(stem[:cut])
+            unknown.add(stem[cut:])
+        unknown = [w for w in unknown if w not in known]
+        letters = [w for w in unknown if w.decode().isalpha()]
+        other = [w for w in unknown if not w.decode().isalpha()]
+        for group in (letters, other):
+            for at in range(0, len(group), 1000):
+                some = group[at:at + 1000]
+                known.update(zip(some, self._encode(some)))
+        for word, cut in split.items():
+            stem = word.lower()
+            known[word] = known[stem[:cut]] + known[stem[cut:]]
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         if len(self.known) > CACHED_WORDS:
             self.before, self.known = self.known, {}
+        find = self.known.get
         split = [t.split() for t in texts]
-        self._learn({w for found in split for w in found} - self.known.keys())
-        known = self.known
-        return [b"".join([known[w] for w in found]) for found in split]
+        coded = [list(map(find, found)) for found in split]
+        open_ones = [i for i, ids in enumerate(coded) if None in ids]
+        self._learn({w for i in open_ones for w, ids in zip(split[i], coded[i]) if ids is None})
+        for i in open_ones:
+            coded[i] = map(find, split[i])
+        return [b"".join(ids) for ids in coded]
 
 
 @functools.lru_cache(maxsize=2)
