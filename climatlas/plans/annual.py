@@ -185,7 +185,7 @@ data_lines AS (
          TRY_CAST(string_split(c.line, ',')[a.year_pos] AS INTEGER) AS year
   FROM clean_lines c JOIN accepted a USING (path)
   WHERE c.line_no > 1 AND c.line <> ''),
-counted AS (SELECT *, count(*) OVER (PARTITION BY path, year) AS n_lines FROM data_lines),
+counted AS (SELECT *, count(year) OVER (PARTITION BY path, year) AS n_lines FROM data_lines),
 cells AS (
   SELECT path, folder, model, scenario, variable, year, n_lines,
          names[i] AS county, fields[i] AS txt

@@ -30,7 +30,6 @@ from climatlas.plans.grid import (CELL, LANDED, SCAN_COLUMNS, cell_annual_means,
 from climatlas.plans.regions import cell_mask, state_regions
 from climatlas.session import new_work_dir
 from climatlas.sinks.storage import delete_own_path, list_names, path_exists, rename_path, write_marker
-from climatlas.sources.metadata import remembered
 from climatlas.sources.tables import broadcast_lookup, collect_lookup, read_members, read_table
 
 COUNTY_ANNUAL_KEYS = ["model", "scenario", "variable"]
@@ -62,7 +61,7 @@ def check_name_conflicts(regions: DataFrame) -> None:
     conflicts = (regions.withColumn("state", F.substring("fips", 1, 2))
                  .groupBy("state", "county").agg(F.count_distinct("fips").alias("n"))
                  .where(F.col("n") >= 2))
-    found = remembered(conflicts, "conflicts", lambda: conflicts.limit(5).collect())
+    found = conflicts.limit(5).collect()
     if found:
         names = ", ".join(f"{r['county']} ({r['state']})" for r in found)
         raise BuildRefused(f"county names shared by several codes: {names}")
@@ -213,7 +212,8 @@ def write_annual_csvs(spark: SparkSession, lines: DataFrame, out_dir: str) -> li
         name = folder[len("file_name="):]
         parts = [p for p in list_names(spark, f"{staging}/{folder}") if p.startswith("part-")]
         for p in parts:
-            rename_path(spark, f"{staging}/{folder}/{p}", f"{out_dir}/{name}")
+            if not rename_path(spark, f"{staging}/{folder}/{p}", f"{out_dir}/{name}"):
+                raise OSError(f"{name} was not put in place; its new content is in {staging}/{folder}")
             written.append(name)
     delete_own_path(spark, staging)
     return sorted(written)

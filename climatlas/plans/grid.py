@@ -49,11 +49,6 @@ def store_catalog_rows(grid: DataFrame) -> list:
     return collect_lookup(store_catalog(grid))
 
 
-def valid_store_names(grid: DataFrame) -> list[str]:
-    """Names of the valid stores."""
-    return sorted(r["store"] for r in store_catalog_rows(grid) if r["valid"])
-
-
 def with_store_keys(df: DataFrame) -> DataFrame:
     """Add ``model, scenario, variable, member, grid`` parsed from ``store``."""
     parts = store_name_parts("store")
@@ -68,8 +63,7 @@ def with_store_keys(df: DataFrame) -> DataFrame:
 
 def valid_rows(spark: SparkSession, grid: DataFrame) -> DataFrame:
     """Rows of valid stores, only the columns the atlas uses (repeats not yet removed)."""
-    names = valid_store_names(grid)
-    return grid.where(F.col("store").isin(names)).select(*LANDED)
+    return grid.where(store_name_is_valid("store")).select(*LANDED)
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
@@ -254,9 +248,14 @@ def cell_annual_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_preview_sample(spark: SparkSession, data_dir: str,
                         fraction: float = PREVIEW_FRACTION, seed: int = PREVIEW_SEED) -> DataFrame:
-    """A uniform random sample of the clean grid: each row kept with probability ``fraction``."""
-    return load_clean_grid(spark, data_dir).sample(withReplacement=False, fraction=fraction,
-                                                   seed=seed)
+    """A uniform random sample of the clean grid: each row kept with probability ``fraction``.
+
+    Rows are drawn by a hash of their content. Exact repeats share it, so only the sample
+    has to be shuffled to remove them.
+    """
+    steps = 1 << 30
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *DEDUP), F.lit(steps)) < int(fraction * steps)
+    return clean_grid(spark, read_table(spark, data_dir, "grid_daily").where(drawn))
 
 
 def cell_period_means(annual: DataFrame, members: list[str], periods: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from climatlas.functions.units import to_display_units
 from climatlas.operators.aggregation import county_period_means, ensemble_mean, period_mean
 from climatlas.operators.lookups import attach_fips, attach_labels
-from climatlas.operators.selection import parse_period
 from climatlas.plans.annual import ANNUAL_CTES, load_annual, run_annual_ingest
 from climatlas.session import new_work_dir
 from climatlas.sinks.tables import read_partitioned
@@ -59,14 +58,13 @@ class NoData(LookupError):
 
 def period_map(long: DataFrame, county_codes: DataFrame, members: list[str],
                variable: str = DEFAULT_VARIABLE, scenario: str = DEFAULT_SCENARIO,
-               period: str = DEFAULT_FUTURE_PERIOD, model: str | None = None,
+               start: int = DEFAULT_START, end: int = DEFAULT_END, model: str | None = None,
                strict: bool = False) -> DataFrame:
     """A county map of one variable, scenario and period: one model's, or the ensemble's.
 
     ``model=None`` averages the member models. With ``strict`` an empty map is an error
     instead of an empty result.
     """
-    start, end = parse_period(period)
     if model is None:
         out = ensemble_period_map(long, county_codes, members, variable, scenario, start, end)
     else:
@@ -75,7 +73,7 @@ def period_map(long: DataFrame, county_codes: DataFrame, members: list[str],
         out = (attach_fips(per_model.select("folder", "county", counted.alias("n_models"), "value"),
                            county_codes).select(*MAP_COLUMNS))
     if strict and out.limit(1).count() == 0:
-        raise NoData(f"no map for {variable} {scenario} {period} {model or 'ensemble'}")
+        raise NoData(f"no map for {variable} {scenario} {start}-{end} {model or 'ensemble'}")
     return out
 
 

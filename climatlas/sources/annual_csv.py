@@ -64,6 +64,9 @@ def file_headers(clean: DataFrame) -> DataFrame:
                  .when(year_pos == 0, F.lit(REJECT_NO_YEAR)).alias("status")))
 
 
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 @dataclass
 class AnnualParse:
     """The parsed cells of every readable file and the status of every file."""
@@ -103,15 +106,16 @@ def parse_annual_lines(lines: DataFrame) -> AnnualParse:
     # integer cannot be placed and is reported as a bad cell.
     data = data.where(F.col("line") != "")
     per_year = Window.partitionBy("path", "year")
-    data = data.withColumn("repeated", F.count(F.lit(1)).over(per_year) > 1)
+    data = data.withColumn("repeated", F.col("year").isNotNull() & (F.count(F.lit(1)).over(per_year) > 1))
 
     cell = F.posexplode(F.arrays_zip(F.col("names").alias("county"), F.col("fields").alias("text")))
     cells = data.select("path", *DATASET_KEYS, "year", "year_pos", "repeated",
                         F.size("names").alias("n_names"), cell)
     cells = cells.where((F.col("pos") != F.col("year_pos") - 1) & (F.col("pos") < F.col("n_names")))
-    text = F.col("col.text")
+    text = F.trim("col.text")
     missing = text.isNull() | (text == "") | (F.lower(text) == "nan")
-    number = text.try_cast("double")
+    # The cast alone would also read "12d" and "Infinity".
+    number = F.when(text.rlike(NUMBER), text.try_cast("double"))
     cells = cells.select(
         "path", *DATASET_KEYS, "year",
         F.col("col.county").alias("county"),
@@ -135,19 +139,3 @@ def read_annual(lines: DataFrame, strict: bool = False) -> tuple[DataFrame, Data
         if found:
             raise UnreadableFiles(", ".join(f"{r['path']}: {r['reason']}" for r in found))
     return parsed.long(), rejects
-
-
-def annual_long(lines: DataFrame) -> DataFrame:
-    """Long county annual table ``(folder, model, scenario, variable, year, county, value)``."""
-    return parse_annual_lines(lines).long()
-
-
-def annual_rejects(lines: DataFrame) -> DataFrame:
-    """``(path, reason)`` for every file or cell that could not be read."""
-    return parse_annual_lines(lines).rejects()
-
-
-def accepted_files(lines: DataFrame) -> DataFrame:
-    """``(path, folder, model, scenario, variable)`` of every accepted file."""
-    files = file_headers(clean_lines(lines))
-    return files.where(F.col("status").isNull()).select("path", *DATASET_KEYS)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from climatlas.functions.names import csv_name_parts, parent_segment
 from climatlas.sinks.storage import delete_own_path, path_exists
 from climatlas.sources.annual_csv import DATASET_KEYS, LONG_COLUMNS, parse_annual_lines
-from climatlas.sources.tables import broadcast_lookup, collect_lookup
+from climatlas.sources.tables import broadcast_lookup
 
 
 class CsvStreamTables:
@@ -68,13 +68,11 @@ def csv_batch_handler(spark: SparkSession, tables: CsvStreamTables):
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(tables.lines))
         landed = spark.read.parquet(tables.lines)
-        paths = collect_lookup(landed.where(F.col("batch") == batch_id).select("path").distinct())
-        touched_paths = [r["path"] for r in paths]
-        if not touched_paths:
+        touched = landed.where(F.col("batch") == batch_id).select("path").distinct()
+        if touched.isEmpty():
             return
-        lines = landed.where(F.col("path").isin(touched_paths)).drop("batch")
+        lines = landed.join(touched, "path", "left_semi").select("path", "line_no", "line")
         parsed = parse_annual_lines(lines)
-        touched = spark.createDataFrame([(p,) for p in touched_paths], "path STRING")
         parts = csv_name_parts("path")
         datasets = (touched.where(F.size(parts) == 3)
                     .select(parent_segment("path").alias("folder"), parts[0].alias("model"),

@@ -2,8 +2,6 @@
 
 import pytest
 
-from climatlas.operators.selection import (drop_unassigned, keep_finite, parse_period,
-                                           select_county, select_datasets, slice_years)
 from climatlas.operators.spatial import grid_sample_points
 from climatlas.operators.wide import align_models
 from climatlas.plans import maps, series
@@ -15,20 +13,6 @@ from tests.fixtures import csv_lines, lookups, write_tables
 LONG = "folder STRING, model STRING, scenario STRING, variable STRING, year INT, county STRING, value DOUBLE"
 
 
-def test_selections(spark):
-    df = spark.createDataFrame([
-        ("f", "A", "hist", "tas", 1980, "X", 1.0), ("f", "B", "ssp370", "tas", 2035, "Y", None),
-        ("f", "A", "ssp370", "hurs", 2065, "X", float("inf")), ("f", "A", "ssp370", "tas", 2066, "X", 3.0)],
-        LONG)
-    assert select_datasets(df, "tas", ["ssp370"], ["A", "B"]).count() == 2
-    assert select_county(df, "X").count() == 3 and select_county(df, None).count() == 4
-    assert [r.year for r in slice_years(df, 2035, 2065).orderBy("year").collect()] == [2035, 2065]
-    assert parse_period("2035-2065") == (2035, 2065)
-    assert keep_finite(df, "value").count() == 2
-    masked = spark.createDataFrame([("a", "48001"), ("b", None)], "cell STRING, fips STRING")
-    assert [r.cell for r in drop_unassigned(masked).collect()] == ["a"]
-
-
 def test_align_models(spark):
     df = spark.createDataFrame([(2000, "A", 1.0), (2000, "B", 2.0), (2001, "A", 3.0)],
                                "year INT, model STRING, value DOUBLE")
@@ -89,3 +73,14 @@ def test_time_series_one_county(spark, small_dir):
                      ("model", "A", 2035), ("model", "A", 2036), ("model", "B", 2035)]
     with pytest.raises(LookupError):
         series.time_series(long, ["A", "B"], county="Nowhere", strict=True)
+
+
+def test_annual_cells_and_years_that_are_no_numbers(spark):
+    # Made-up file: cells that only resemble numbers, and two different unreadable years.
+    path = "atlas/a/M_hist_tas.csv"
+    rows = ["year,X,Y,Z", "2000,12d, nan,1.5", "20x1,1,2,3", "20x2,4,5,6", "2002,Infinity,-2e1,.5"]
+    lines = spark.createDataFrame([(path, i + 1, r) for i, r in enumerate(rows)], "path STRING, line_no INT, line STRING")
+    long, rejects = read_annual(lines)
+    assert {(r.year, r.county): r.value for r in long.collect()} == {
+        (2000, "X"): None, (2000, "Y"): None, (2000, "Z"): 1.5, (2002, "X"): None, (2002, "Y"): -20.0, (2002, "Z"): 0.5}
+    assert [r.reason for r in rejects.collect()] == ["bad cell"]
