@@ -18,7 +18,8 @@ from climatlas.functions.units import clean_grid_value, to_display_units, year_o
 from climatlas.operators.components import connected_patches
 from climatlas.session import new_work_dir
 from climatlas.sinks.tables import read_partitioned, write_partitioned
-from climatlas.sources.tables import (broadcast_lookup, collect_lookup, read_members, read_table)
+from climatlas.sources.tables import (MAX_LOOKUP_ROWS, broadcast_lookup, collect_lookup, read_members,
+                                      read_table)
 
 STORE_KEYS = ["model", "scenario", "variable", "member", "grid"]
 CELL = ["grid", "lat", "lon"]
@@ -63,7 +64,11 @@ def with_store_keys(df: DataFrame) -> DataFrame:
 
 def valid_rows(spark: SparkSession, grid: DataFrame) -> DataFrame:
     """Rows of valid stores, only the columns the atlas uses (repeats not yet removed)."""
-    return grid.where(store_name_is_valid("store")).select(*LANDED)
+    rows = grid.where(store_name_is_valid("store"))
+    names = [r["store"] for r in rows.select("store").distinct().limit(MAX_LOOKUP_ROWS + 1).collect()]
+    if len(names) <= MAX_LOOKUP_ROWS:  # the same rows, but Parquet can skip row groups by a list
+        rows = rows.where(F.col("store").isin(sorted(names)))
+    return rows.select(*LANDED)
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
