@@ -18,9 +18,10 @@ from climatlas.functions.units import to_display_units
 from climatlas.operators.aggregation import all_counties_mean
 from climatlas.operators.lookups import lookup_fips
 from climatlas.session import new_work_dir
-from climatlas.sinks.tables import merge_by_dataset, read_partitioned
-from climatlas.sources.annual_csv import DATASET_KEYS, LONG_COLUMNS, parse_annual_lines
-from climatlas.sources.tables import read_members, read_table
+from climatlas.sinks.tables import read_partitioned, replace_datasets
+from climatlas.sources.annual_csv import (DATASET_KEYS, LONG_COLUMNS, LONG_SCHEMA, named_datasets,
+                                          parse_annual_lines)
+from climatlas.sources.tables import collect_lookup, read_table
 
 
 def load_annual(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +33,20 @@ def run_annual_ingest(spark: SparkSession, lines: DataFrame, table_dir: str,
                       rejects_dir: str) -> None:
     """Ingest a batch of landed CSV lines into the stored long annual table.
 
-    The table is Parquet partitioned by ``variable`` and ``scenario``; each file in the
-    batch replaces its dataset's earlier rows. Rejected files and cells go to the rejects
-    table, keyed by path and reason.
+    The table is Parquet partitioned by ``variable`` and ``scenario``. Each file of the
+    batch takes its dataset's earlier rows away, also when it can no longer be read.
+    Rejected files and cells go to the rejects table, keyed by path and reason, where a
+    file that was repaired loses its old entries.
     """
     parsed = parse_annual_lines(lines)
-    merge_by_dataset(spark, parsed.long(), table_dir, DATASET_KEYS, ["variable", "scenario"])
-    rejects = parsed.rejects()
-    merge_by_dataset(spark, rejects, rejects_dir, ["path"], [])
+    replace_datasets(spark, table_dir, parsed.long(), named_datasets(lines), DATASET_KEYS,
+                     ["variable", "scenario"])
+    replace_datasets(spark, rejects_dir, parsed.rejects(), lines.select("path"), ["path"], [])
+
+
+def read_annual_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored long annual table."""
+    return read_partitioned(spark, table_dir, LONG_COLUMNS, LONG_SCHEMA)
 
 
 def ingest_annual_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +58,7 @@ def ingest_annual_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "annual")
     table_dir, rejects_dir = f"{work}/county_annual", f"{work}/rejects"
     run_annual_ingest(spark, read_table(spark, data_dir, "annual_lines"), table_dir, rejects_dir)
-    return read_partitioned(spark, table_dir, LONG_COLUMNS)
+    return read_annual_table(spark, table_dir)
 
 
 def annual_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +93,12 @@ def annual_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which member models have a file in each folder, variable and scenario."""
-    members = read_members(spark, data_dir)
-    long = load_annual(spark, data_dir)
-    groups = long.select("folder", "variable", "scenario").distinct()
-    present = (long.where(F.col("model").isin(members))
-               .select("folder", "variable", "scenario", "model").distinct())
+    files = parse_annual_lines(read_table(spark, data_dir, "annual_lines")).files.where("status IS NULL")
+    present = files.select("folder", "variable", "scenario", "model").distinct()
+    groups = present.select("folder", "variable", "scenario").distinct()
     # The member list is a small parameter; each group is expanded into one row per member.
-    roster = F.array(*[F.struct(F.lit(m).alias("model"), F.lit(i + 1).alias("position"))
-                       for i, m in enumerate(members)])
+    roster = F.array(*[F.struct(F.lit(r["model"]).alias("model"), F.lit(r["position"]).alias("position"))
+                       for r in collect_lookup(read_table(spark, data_dir, "ensemble_models"))])
     expanded = groups.select("folder", "variable", "scenario", F.inline(roster))
     return (expanded.join(present.withColumn("has_file", F.lit(True)),
                           ["folder", "variable", "scenario", "model"], "left")
@@ -242,9 +247,9 @@ FROM annual_long GROUP BY ALL
 
 ENSEMBLE_MEMBERSHIP_SQL = ANNUAL_CTES + """
 SELECT g.folder, g.variable, g.scenario, m.model, m.position,
-       EXISTS (SELECT 1 FROM annual_long a WHERE a.folder = g.folder AND a.variable = g.variable
+       EXISTS (SELECT 1 FROM accepted a WHERE a.folder = g.folder AND a.variable = g.variable
                AND a.scenario = g.scenario AND a.model = m.model) AS has_file
-FROM (SELECT DISTINCT folder, variable, scenario FROM annual_long) g, ensemble_models m
+FROM (SELECT DISTINCT folder, variable, scenario FROM accepted) g, ensemble_models m
 """
 
 HISTORY_OVERLAP_SQL = ANNUAL_CTES + """

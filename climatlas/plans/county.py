@@ -4,38 +4,41 @@ The county annual value of a store and year is a mean of means: each cell's mean
 the year's time steps, then the unweighted mean of the county's cell means. The cell
 mask is computed once per grid and joined to every store's cell means; adaptive
 execution broadcasts it when its runtime size is under the broadcast threshold and
-otherwise joins by shuffle on the cell. In one plan, the cell list and the cleaned rows
-come from the same clustered shuffle of raw rows, which Spark reuses.
+otherwise joins by shuffle on the cell. The cell list is reduced to distinct cells within
+each scan task, so raw rows are shuffled once, for the means.
 
-The build job commits store by store: each batch of stores is written with dynamic
-partition overwrite into ``variable=/scenario=/model=`` folders, so a stopped job never
-exposes part of a store, and a store is marked complete only after its batch has
-committed. A restart skips complete stores and rewrites the rest.
+The build job commits store by store: each batch of stores replaces its
+``variable=/scenario=/model=`` folders, and a store is marked complete, with the state of
+its input, only after its batch is written. A later run skips the stores whose input is
+unchanged and builds the rest again.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from climatlas.functions.units import to_display_units
+from climatlas.functions.names import store_name_is_valid, store_name_parts, store_variable
+from climatlas.functions.units import to_display_units, year_of_time
 from climatlas.operators.aggregation import baseline_mean, ensemble_mean, period_mean
 from climatlas.operators.lookups import attach_labels
 from climatlas.plans.annual import load_annual
-from climatlas.plans.grid import (CELL, LANDED, SCAN_COLUMNS, cell_annual_means, clean_grid_values,
-                                  cluster_rows, clustered_cells, distinct_rows, grid_cell_table,
-                                  store_catalog_rows, valid_rows, with_store_keys)
+from climatlas.plans.grid import (CELL, LANDED, SCAN_COLUMNS, cell_annual_means, distinct_rows,
+                                  grid_cell_table, store_catalog, valid_rows, with_store_keys)
 from climatlas.plans.regions import cell_mask, state_regions
 from climatlas.session import new_work_dir
-from climatlas.sinks.storage import delete_own_path, list_names, path_exists, rename_path, write_marker
-from climatlas.sources.tables import broadcast_lookup, collect_lookup, read_members, read_table
+from climatlas.sinks.storage import delete_own_path, list_names, path_exists, rename_path
+from climatlas.sinks.tables import read_partitioned, replace_datasets
+from climatlas.sources.tables import broadcast_lookup, read_members, read_table
 
 COUNTY_ANNUAL_KEYS = ["model", "scenario", "variable"]
 COUNTY_ANNUAL_COLUMNS = ["model", "scenario", "variable", "year", "fips", "county", "value"]
-# A mask of at most this many cells is broadcast to the tasks that label cell means.
-MASK_BROADCAST_ROWS = 2_000_000
+COUNTY_ANNUAL_SCHEMA = ("model STRING, scenario STRING, variable STRING, year INT, fips STRING, county STRING, "
+                        "value DOUBLE")
+COMMITTED_SCHEMA = "model STRING, scenario STRING, variable STRING, state STRING, committed_at TIMESTAMP"
 DEFAULT_STORES_PER_BATCH = 32
 COMMITTED = "_committed"
 
@@ -44,16 +47,14 @@ class BuildRefused(ValueError):
     """The inputs would make the county annual table ambiguous."""
 
 
-def check_store_keys(grid: DataFrame) -> list[dict]:
-    """Valid stores as dicts; refuse two valid stores with the same dataset key."""
-    rows = [r for r in store_catalog_rows(grid) if r["valid"]]
-    seen: dict[tuple, str] = {}
-    for r in rows:
-        key = (r["model"], r["scenario"], r["variable"])
-        if key in seen:
-            raise BuildRefused(f"stores {seen[key]!r} and {r['store']!r} share the key {key}")
-        seen[key] = r["store"]
-    return [r.asDict() for r in sorted(rows, key=lambda r: r["store"])]
+def check_store_keys(grid: DataFrame) -> None:
+    """Refuse two valid stores with the same dataset key."""
+    shared = (store_catalog(grid).where("valid").groupBy(*COUNTY_ANNUAL_KEYS)
+              .agg(F.min("store").alias("first"), F.max("store").alias("last"))
+              .where("first <> last").limit(1).collect())
+    for r in shared:
+        raise BuildRefused(f"stores {r['first']!r} and {r['last']!r} share the key "
+                           f"{tuple(r[k] for k in COUNTY_ANNUAL_KEYS)}")
 
 
 def check_name_conflicts(regions: DataFrame) -> None:
@@ -93,67 +94,90 @@ def county_annual_from(clean: DataFrame, mask: DataFrame) -> DataFrame:
                          F.col("by_year")[F.col("year")].alias("value"))
 
 
-def county_annual_plan(spark: SparkSession, grid: DataFrame, features: DataFrame) -> DataFrame:
-    """The whole county annual table as one lazy plan (no output written)."""
+def county_annual_plan(spark: SparkSession, grid: DataFrame, features: DataFrame,
+                       variable: str | None = None, scenarios: Sequence[str] | None = None) -> DataFrame:
+    """The whole county annual table as one lazy plan (no output written).
+
+    With ``variable`` or ``scenarios`` only the stores of these are read.
+    """
     check_store_keys(grid)
     regions = state_regions(features)
     check_name_conflicts(regions)
-    clustered = cluster_rows(valid_rows(spark, grid))
-    mask = cell_mask(clustered_cells(clustered), regions)
-    return county_annual_from(clean_grid_values(clustered.distinct()), mask)
+    if variable is not None:
+        grid = grid.where(store_variable("store") == variable)
+    if scenarios is not None:
+        grid = grid.where(F.get(store_name_parts("store"), F.lit(1)).isin(list(scenarios)))
+    rows = valid_rows(spark, grid)
+    return county_annual_from(distinct_rows(rows), cell_mask(grid_cell_table(rows), regions))
 
 
-def load_county_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_county_annual(spark: SparkSession, data_dir: str, variable: str | None = None,
+                       scenarios: Sequence[str] | None = None) -> DataFrame:
     return county_annual_plan(spark, read_table(spark, data_dir, "grid_daily"),
-                              read_table(spark, data_dir, "county_features"))
+                              read_table(spark, data_dir, "county_features"), variable, scenarios)
 
 
-def _store_marker(store: dict) -> str:
-    return f"{store['model']}_{store['scenario']}_{store['variable']}"
+def store_states(grid: DataFrame, features: DataFrame) -> DataFrame:
+    """``(store, model, scenario, variable, state)`` of every valid store.
+
+    ``state`` changes whenever the store's county means may: with rows that landed since,
+    with another store under the same key, and with any change of the outlines.
+    """
+    outlines = features.agg(F.count("*"), F.sum(F.pmod(F.xxhash64(F.to_json(F.struct("*"))), F.lit(1 << 40)))).first()
+    rows = (grid.where(store_name_is_valid("store")).groupBy("store")
+            .agg(F.count("*").alias("n_rows"), F.max("loaded_at").alias("latest")))
+    return with_store_keys(rows).select("store", *COUNTY_ANNUAL_KEYS, F.concat_ws(
+        " ", "store", "n_rows", F.unix_micros("latest"), *[F.lit(x) for x in outlines]).alias("state"))
 
 
 def run_county_annual_build(spark: SparkSession, grid: DataFrame, features: DataFrame,
                             out_dir: str, stores_per_batch: int = DEFAULT_STORES_PER_BATCH,
                             stop_after_batches: int | None = None) -> str:
-    """Build (or finish building) the county annual table under ``out_dir``.
+    """Build the county annual table under ``out_dir``, or bring it up to date.
 
-    Returns the table folder. ``stop_after_batches`` ends the run early, as a stop
-    would; running again with the same inputs completes the table.
+    Stores whose rows or outlines changed since they were committed are built again, the
+    others are skipped. A store that is no longer in ``grid`` keeps its rows. Returns the
+    table folder. ``stop_after_batches`` ends the run early, as a stop would; running again
+    with the same inputs completes the table.
     """
-    stores = check_store_keys(grid)
+    check_store_keys(grid)
     regions = state_regions(features)
     check_name_conflicts(regions)
-    table = f"{out_dir}/county_annual"
-    committed = f"{out_dir}/{COMMITTED}"
-
-    mask_root = f"{out_dir}/mask"
-    complete = [n for n in list_names(spark, mask_root)
-                if path_exists(spark, f"{mask_root}/{n}/_SUCCESS")]
-    if complete:
-        mask_path = f"{mask_root}/{sorted(complete)[0]}"
-    else:
-        mask_path = f"{mask_root}/{uuid.uuid4().hex[:12]}"
-        cell_mask(grid_cell_table(valid_rows(spark, grid)), regions).write.parquet(mask_path)
-    mask = spark.read.parquet(mask_path)
-
-    done = set(list_names(spark, committed))
-    pending = [s for s in stores if _store_marker(s) not in done]
-    batches = [pending[i:i + stores_per_batch] for i in range(0, len(pending), stores_per_batch)]
-    for n, batch in enumerate(batches):
-        if stop_after_batches is not None and n >= stop_after_batches:
+    table, committed = f"{out_dir}/county_annual", f"{out_dir}/{COMMITTED}"
+    run = f"{out_dir}/runs/{uuid.uuid4().hex[:12]}"
+
+    pending = store_states(grid, features)
+    if path_exists(spark, committed):
+        last = (spark.read.schema(COMMITTED_SCHEMA).parquet(committed).groupBy(*COUNTY_ANNUAL_KEYS)
+                .agg(F.max_by("state", "committed_at").alias("state")))
+        pending = pending.join(last, [*COUNTY_ANNUAL_KEYS, "state"], "left_anti")
+    schema = pending.schema
+    pending.write.parquet(f"{run}/pending")
+    pending = spark.read.schema(schema).parquet(f"{run}/pending")
+    if pending.isEmpty():
+        return table
+    cells = grid_cell_table(grid.select("store", "lat", "lon").join(pending.select("store"), "store", "left_semi"))
+    cell_mask(cells, regions).write.parquet(f"{run}/mask")
+    mask = spark.read.parquet(f"{run}/mask")
+
+    done, after = 0, ""
+    while stop_after_batches is None or done < stop_after_batches:
+        batch = pending.where(F.col("store") > after).orderBy("store").limit(stores_per_batch).collect()
+        if not batch:
             break
-        names = [s["store"] for s in batch]
+        names = [r["store"] for r in batch]
+        built = spark.createDataFrame(batch, pending.schema)
         rows = grid.where(F.col("store").isin(names)).select(*LANDED)
-        out = county_annual_from(distinct_rows(rows), mask)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("variable", "scenario", "model").parquet(table))
-        for s in batch:
-            write_marker(spark, f"{committed}/{_store_marker(s)}", s["store"])
+        replace_datasets(spark, table, county_annual_from(distinct_rows(rows), mask), built,
+                         COUNTY_ANNUAL_KEYS, ["variable", "scenario", "model"])
+        (built.select(*COUNTY_ANNUAL_KEYS, "state", F.current_timestamp().alias("committed_at"))
+         .coalesce(1).write.mode("append").parquet(committed))
+        done, after = done + 1, names[-1]
     return table
 
 
 def read_county_annual(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*COUNTY_ANNUAL_COLUMNS)
+    return read_partitioned(spark, table, COUNTY_ANNUAL_COLUMNS, COUNTY_ANNUAL_SCHEMA)
 
 
 def build_county_annual(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,36 +263,44 @@ BASELINE_START, BASELINE_END = 1980, 2014
 def grid_county_period_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default ensemble map computed from the grid-built county annual table."""
     members = read_members(spark, data_dir)
-    annual = load_county_annual(spark, data_dir).where(
-        (F.col("variable") == GRID_MAP_VARIABLE) & (F.col("scenario") == GRID_MAP_SCENARIO)
-        & F.col("model").isin(members))
+    annual = load_county_annual(spark, data_dir, GRID_MAP_VARIABLE, [GRID_MAP_SCENARIO]).where(
+        F.col("model").isin(members))
     per_model = (period_mean(annual, ["model", "fips", "county"], GRID_MAP_START, GRID_MAP_END)
                  .withColumn("value", to_display_units("value", F.lit(GRID_MAP_VARIABLE))))
     return ensemble_mean(per_model, ["fips", "county"]).select(
         "fips", "county", "n_models", "value")
 
 
-def grid_county_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default chart built from the grid: member series, ensemble and baseline."""
-    members = read_members(spark, data_dir)
-    annual = load_county_annual(spark, data_dir).where(
-        (F.col("variable") == GRID_MAP_VARIABLE)
-        & F.col("scenario").isin("hist", GRID_MAP_SCENARIO) & F.col("model").isin(members))
-    per_year = annual.groupBy("model", "scenario", "year").agg(F.avg("value").alias("value"))
+def grid_chart(spark: SparkSession, data_dir: str, place: list[str]) -> DataFrame:
+    """Member series, ensemble and baseline of every ``place``: county columns, or none for
+    the unweighted mean of all counties."""
+    annual = load_county_annual(spark, data_dir, GRID_MAP_VARIABLE, ["hist", GRID_MAP_SCENARIO]).where(
+        F.col("model").isin(read_members(spark, data_dir)))
+    per_year = annual.groupBy(*place, "model", "scenario", "year").agg(F.avg("value").alias("value"))
     priority = F.when(F.col("scenario") == "hist", 0).otherwise(1)
-    series = (per_year.withColumn("priority", priority)
-              .groupBy("model", "year").agg(F.min_by("value", "priority").alias("value"))
+    # With no place at all the constant is the one group of the baseline.
+    series = (per_year.groupBy(*place, F.lit(1).alias("one"), "model", "year")
+              .agg(F.min_by("value", priority).alias("value"))
               .withColumn("value", to_display_units("value", F.lit(GRID_MAP_VARIABLE))))
-    base = baseline_mean(series.withColumn("one", F.lit(1)), ["one"], BASELINE_START,
-                         BASELINE_END).select("one", "baseline")
-    model_rows = series.select(F.lit("model").alias("kind"), "model", "year",
+    keys = [*place, "one"]
+    base = baseline_mean(series, keys, BASELINE_START, BASELINE_END).select(*keys, "baseline")
+    model_rows = series.select(*keys, F.lit("model").alias("kind"), "model", "year",
                                F.lit(None).cast("int").alias("n_models"), "value")
-    ens_rows = ensemble_mean(series, ["year"]).select(
-        F.lit("ensemble").alias("kind"), F.lit(None).cast("string").alias("model"), "year",
+    ens_rows = ensemble_mean(series, [*keys, "year"]).select(
+        *keys, F.lit("ensemble").alias("kind"), F.lit(None).cast("string").alias("model"), "year",
         "n_models", "value")
-    return (model_rows.unionByName(ens_rows).withColumn("one", F.lit(1))
-            .join(base, "one", "left")
-            .select("kind", "model", "year", "n_models", "value", "baseline"))
+    return (model_rows.unionByName(ens_rows).join(base, keys, "left")
+            .select(*place, "kind", "model", "year", "n_models", "value", "baseline"))
+
+
+def grid_county_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default chart built from the grid: member series, ensemble and baseline."""
+    return grid_chart(spark, data_dir, [])
+
+
+def grid_county_time_series_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default chart of every single county, built from the grid."""
+    return grid_chart(spark, data_dir, ["fips", "county"])
 
 
 def grid_layers_from(annual: DataFrame, members: list[str], periods: DataFrame,
@@ -314,10 +346,9 @@ def grid_vs_csv_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def masked_clean_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean grid rows labelled with their county (cells outside every county dropped)."""
     grid = read_table(spark, data_dir, "grid_daily")
-    clustered = cluster_rows(valid_rows(spark, grid))
-    mask = cell_mask(clustered_cells(clustered),
-                     state_regions(read_table(spark, data_dir, "county_features")))
-    clean = with_store_keys(clean_grid_values(clustered.distinct())).select(*SCAN_COLUMNS)
+    rows = valid_rows(spark, grid)
+    mask = cell_mask(grid_cell_table(rows), state_regions(read_table(spark, data_dir, "county_features")))
+    clean = with_store_keys(distinct_rows(rows)).select(*SCAN_COLUMNS)
     return clean.join(mask, CELL).where(F.col("fips").isNotNull())
 
 
@@ -329,6 +360,56 @@ def county_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
         "model", "scenario", "variable", "time", "year", "fips", "n_cells", "value")
 
 
+def month_of_time(time: str) -> Column:
+    """Month of a model time stamp written as text, in any calendar."""
+    return F.get(F.split(time, "-"), F.lit(1)).try_cast("int")
+
+
+def county_monthly_normals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal cycle of every county: ensemble mean of each month per map period.
+
+    Means are taken over the time steps of a cell, the cells of a county, the years of the
+    period and, in display units, the models. Rows are reduced to one for each cell, year
+    and month in the tasks that remove repeats, before any further shuffle.
+    """
+    rows = valid_rows(spark, read_table(spark, data_dir, "grid_daily"))
+    mask = cell_mask(grid_cell_table(rows), state_regions(read_table(spark, data_dir, "county_features")))
+    cells = with_store_keys(distinct_rows(rows).groupBy("store", "lat", "lon", "year", month_of_time("time").alias("month"))
+                            .agg(F.avg("value").alias("value")))
+    months = (cells.where(F.col("model").isin(read_members(spark, data_dir)))
+              .join(mask.where("fips IS NOT NULL"), CELL)
+              .groupBy("model", "scenario", "variable", "fips", "year", "month").agg(F.avg("value").alias("value")))
+    periods = broadcast_lookup(read_table(spark, data_dir, "map_periods")
+                               .select("period", "is_hist", "start_year", "end_year"))
+    keys = ["variable", "scenario", "period", "fips", "month"]
+    per_model = (months.join(periods, ((F.col("scenario") == "hist") == F.col("is_hist"))
+                             & F.col("year").between(F.col("start_year"), F.col("end_year")))
+                 .groupBy("model", *keys).agg(F.avg("value").alias("value"))
+                 .withColumn("value", to_display_units("value", "variable")))
+    return ensemble_mean(per_model, keys).select(*keys, "n_models", "value")
+
+
+def model_skill_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Climate models by how well their historical runs match observed monthly means.
+
+    A cell and month counts when the model and the observations both have a mean for it.
+    """
+    span = F.col("year").between(BASELINE_START, BASELINE_END) & F.col("value").isNotNull()
+    grid = read_table(spark, data_dir, "grid_daily").where(
+        (store_variable("store") == "tas") & (F.get(store_name_parts("store"), F.lit(1)) == "hist"))
+    month = month_of_time("time").alias("month")
+    modelled = (distinct_rows(valid_rows(spark, grid)).where(span)
+                .groupBy("store", "lat", "lon", month).agg(F.avg("value").alias("modelled")))
+    observed = (read_table(spark, data_dir, "observed_daily").select("time", "lat", "lon", "tas").distinct()
+                .select("time", "lat", "lon", year_of_time("time").alias("year"), F.nanvl("tas", F.lit(None).cast("double")).alias("value"))
+                .where(span).groupBy("lat", "lon", month).agg(F.avg("value").alias("observed")))
+    diff = F.col("modelled") - F.col("observed")
+    skill = with_store_keys(modelled.join(observed, ["lat", "lon", "month"]).groupBy("store").agg(
+        F.count("*").alias("n_pairs"), F.avg(diff).alias("bias"), F.sqrt(F.avg(diff * diff)).alias("rmse")))
+    order = Window.orderBy("rmse", "model", "member", "grid")  # one row for each store
+    return skill.select(F.row_number().over(order).alias("rank"), "model", "member", "grid", "n_pairs", "bias", "rmse")
+
+
 # Relative accuracy of the quantile sketch: 1 / QUANTILE_ACCURACY of the group size.
 QUANTILE_ACCURACY = 1000
 QUANTILES = [0.1, 0.5, 0.9]

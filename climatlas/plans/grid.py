@@ -18,8 +18,7 @@ from climatlas.functions.units import clean_grid_value, to_display_units, year_o
 from climatlas.operators.components import connected_patches
 from climatlas.session import new_work_dir
 from climatlas.sinks.tables import read_partitioned, write_partitioned
-from climatlas.sources.tables import (MAX_LOOKUP_ROWS, broadcast_lookup, collect_lookup, read_members,
-                                      read_table)
+from climatlas.sources.tables import MAX_LOOKUP_ROWS, broadcast_lookup, read_members, read_table
 
 STORE_KEYS = ["model", "scenario", "variable", "member", "grid"]
 CELL = ["grid", "lat", "lon"]
@@ -45,11 +44,6 @@ def store_catalog(grid: DataFrame) -> DataFrame:
         valid.alias("valid"))
 
 
-def store_catalog_rows(grid: DataFrame) -> list:
-    """The store catalogue collected once (a metadata list, one entry per store)."""
-    return collect_lookup(store_catalog(grid))
-
-
 def with_store_keys(df: DataFrame) -> DataFrame:
     """Add ``model, scenario, variable, member, grid`` parsed from ``store``."""
     parts = store_name_parts("store")
@@ -90,11 +84,6 @@ def cluster_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*DEDUP).repartition("store", "lat", "lon")
 
 
-def clustered_cells(clustered: DataFrame) -> DataFrame:
-    """Distinct cells ``(grid, lat, lon)`` from clustered rows (no further raw shuffle)."""
-    return with_store_keys(clustered.select("store", "lat", "lon").distinct()).select(*CELL).distinct()
-
-
 def clean_grid_values(df: DataFrame) -> DataFrame:
     """Add ``year`` and make missing values (NULL, NaN, fill value) NULL."""
     return (df.withColumn("year", year_of_time("time"))
@@ -148,8 +137,7 @@ def scan_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_store_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores whose names do not carry the expected keys, with their distinct row counts."""
     grid = read_table(spark, data_dir, "grid_daily")
-    names = sorted(r["store"] for r in store_catalog_rows(grid) if not r["valid"])
-    return (grid.where(F.col("store").isin(names)).distinct()
+    return (grid.where(~store_name_is_valid("store")).distinct()
             .groupBy("store").agg(F.count(F.lit(1)).alias("n_rows"))
             .select("store", F.lit("bad name").alias("reason"), "n_rows"))
 

@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 from climatlas.functions.units import to_display_units
 from climatlas.operators.aggregation import county_period_means, ensemble_mean, period_mean
 from climatlas.operators.lookups import attach_fips, attach_labels
-from climatlas.plans.annual import ANNUAL_CTES, load_annual, run_annual_ingest
+from climatlas.plans.annual import ANNUAL_CTES, load_annual, read_annual_table, run_annual_ingest
 from climatlas.session import new_work_dir
-from climatlas.sinks.tables import read_partitioned
-from climatlas.sources.annual_csv import LONG_COLUMNS
 from climatlas.sources.tables import broadcast_lookup, read_members, read_table
 
 # The atlas's default map: mean temperature under ssp370 in the middle of the century.
@@ -226,7 +224,7 @@ def period_map_from_long_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table_dir = f"{work}/county_annual"
     run_annual_ingest(spark, read_table(spark, data_dir, "annual_lines"), table_dir,
                       f"{work}/rejects")
-    stored = read_partitioned(spark, table_dir, LONG_COLUMNS).where(
+    stored = read_annual_table(spark, table_dir).where(
         (F.col("variable") == DEFAULT_VARIABLE) & (F.col("scenario") == DEFAULT_SCENARIO))
     return ensemble_period_map(stored, read_table(spark, data_dir, "county_codes"),
                                read_members(spark, data_dir))

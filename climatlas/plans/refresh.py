@@ -2,7 +2,7 @@
 
 One run: ingest the downloaded annual files into the stored long table (datasets found
 again replace their earlier rows), reconcile the download list, finish the county
-annual build from the grid stores (stores already committed are skipped), then rewrite
+annual build from the grid stores (stores that are unchanged since are skipped), then rewrite
 the serving tables from the stored tables: labelled map layers, model series,
 ensemble series and baselines, and the grid-built county means. Each serving table is
 written whole to its own folder; the result lists what was refreshed.
@@ -17,13 +17,12 @@ from climatlas.functions.units import to_display_units
 from climatlas.operators.aggregation import baseline_mean, county_period_means, ensemble_mean
 from climatlas.operators.lookups import attach_fips, attach_labels
 from climatlas.operators.splice import file_series, future_targets
-from climatlas.plans.annual import manifest_reconcile, run_annual_ingest
+from climatlas.plans.annual import manifest_reconcile, read_annual_table, run_annual_ingest
 from climatlas.plans.county import read_county_annual, run_county_annual_build
 from climatlas.plans.maps import PERIOD_KEYS
 from climatlas.plans.series import BASELINE_END, BASELINE_START, GROUP_KEYS, spliced_series
 from climatlas.session import new_work_dir
-from climatlas.sinks.tables import read_partitioned, write_partitioned
-from climatlas.sources.annual_csv import LONG_COLUMNS
+from climatlas.sinks.tables import write_partitioned
 from climatlas.sources.tables import broadcast_lookup, read_members, read_table
 
 
@@ -58,7 +57,7 @@ def run_atlas_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     grid_table = run_county_annual_build(spark, read_table(spark, data_dir, "grid_daily"),
                                          read_table(spark, data_dir, "county_features"),
                                          f"{out_dir}/grid_build")
-    long = read_partitioned(spark, annual_dir, LONG_COLUMNS)
+    long = read_annual_table(spark, annual_dir)
     written = {"county_annual_csv": annual_dir, "annual_rejects": rejects_dir,
                "downloads": reconcile_dir, "county_annual_grid": grid_table}
     for name, (df, partition_by) in serving_tables(spark, data_dir, long).items():

@@ -44,13 +44,3 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
-
-
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file (overwriting one left by an earlier attempt)."""
-    fs, hpath = _fs_and_path(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()

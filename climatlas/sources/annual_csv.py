@@ -23,6 +23,8 @@ from climatlas.functions.names import csv_name_is_valid, csv_name_parts, parent_
 
 DATASET_KEYS = ["folder", "model", "scenario", "variable"]
 LONG_COLUMNS = DATASET_KEYS + ["year", "county", "value"]
+LONG_SCHEMA = ("folder STRING, model STRING, scenario STRING, variable STRING, year INT, county STRING, "
+               "value DOUBLE")
 
 REJECT_BAD_NAME = "bad name"
 REJECT_NO_YEAR = "no year column"
@@ -64,6 +66,14 @@ def file_headers(clean: DataFrame) -> DataFrame:
                  .when(year_pos == 0, F.lit(REJECT_NO_YEAR)).alias("status")))
 
 
+def named_datasets(lines: DataFrame) -> DataFrame:
+    """The datasets that the files of ``lines`` are named for, readable or not."""
+    parts = csv_name_parts("path")
+    return (lines.select("path").distinct().where(csv_name_is_valid("path"))
+            .select(parent_segment("path").alias("folder"), parts[0].alias("model"),
+                    parts[1].alias("scenario"), parts[2].alias("variable")).distinct())
+
+
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 

@@ -17,15 +17,11 @@ overwrites of the touched datasets, so a replay neither loses nor repeats a file
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climatlas.functions.names import csv_name_parts, parent_segment
-from climatlas.sinks.storage import delete_own_path, path_exists
-from climatlas.sources.annual_csv import DATASET_KEYS, LONG_COLUMNS, parse_annual_lines
-from climatlas.sources.tables import broadcast_lookup
+from climatlas.plans.annual import read_annual_table, run_annual_ingest
+from climatlas.sinks.storage import path_exists
 
 
 class CsvStreamTables:
@@ -37,31 +33,6 @@ class CsvStreamTables:
         self.checkpoint = f"{self.root}/_checkpoint"
 
 
-def _replace_rows(spark: SparkSession, path: str, new: DataFrame, replaced: DataFrame,
-                  keys: list[str], partition_by: list[str]) -> None:
-    """Rows of ``new`` replace every stored row whose ``keys`` appear in ``replaced``."""
-    columns = new.columns
-    if path_exists(spark, path):
-        old = spark.read.parquet(path).select(*columns)
-        kept = old.join(broadcast_lookup(replaced.select(*keys).distinct()), keys, "left_anti")
-        merged = kept.unionByName(new)
-    else:
-        merged = new
-    staging = f"{path}_staging_{uuid.uuid4().hex[:12]}"
-    try:
-        writer = merged.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(staging)
-        staged = spark.read.parquet(staging).select(*columns)
-        out = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        if partition_by:
-            out = out.partitionBy(*partition_by)
-        out.parquet(path)
-    finally:
-        delete_own_path(spark, staging)
-
-
 def csv_batch_handler(spark: SparkSession, tables: CsvStreamTables):
     def handle(batch: DataFrame, batch_id: int) -> None:
         (batch.select("path", "line_no", "line").withColumn("batch", F.lit(batch_id))
@@ -72,14 +43,7 @@ def csv_batch_handler(spark: SparkSession, tables: CsvStreamTables):
         if touched.isEmpty():
             return
         lines = landed.join(touched, "path", "left_semi").select("path", "line_no", "line")
-        parsed = parse_annual_lines(lines)
-        parts = csv_name_parts("path")
-        datasets = (touched.where(F.size(parts) == 3)
-                    .select(parent_segment("path").alias("folder"), parts[0].alias("model"),
-                            parts[1].alias("scenario"), parts[2].alias("variable")))
-        _replace_rows(spark, tables.long, parsed.long().select(*LONG_COLUMNS), datasets,
-                      DATASET_KEYS, ["variable", "scenario"])
-        _replace_rows(spark, tables.rejects, parsed.rejects(), touched, ["path"], [])
+        run_annual_ingest(spark, lines, tables.long, tables.rejects)
 
     return handle
 
@@ -95,7 +59,7 @@ def run_csv_stream(spark: SparkSession, source: DataFrame, root: str) -> CsvStre
 
 
 def read_stream_long(spark: SparkSession, tables: CsvStreamTables) -> DataFrame:
-    return spark.read.parquet(tables.long).select(*LONG_COLUMNS)
+    return read_annual_table(spark, tables.long)
 
 
 def read_stream_rejects(spark: SparkSession, tables: CsvStreamTables) -> DataFrame:
