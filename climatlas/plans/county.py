@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,16 +69,13 @@ def check_name_conflicts(regions: DataFrame) -> None:
         raise BuildRefused(f"county names shared by several codes: {names}")
 
 
-def county_annual_from(clean: DataFrame, mask: DataFrame) -> DataFrame:
-    """County annual means of deduplicated grid rows, with every year of each store's span.
+def county_means(annual: DataFrame, mask: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """County means of cell annual means, with every year of the span of each store.
 
-    One linear plan: cell annual means, the mask joined by broadcast when it is small,
-    county means (the unassigned group kept to find each store's span), the span by a
-    window over a store's county-year rows (never its raw rows), then each county's years
+    ``keys`` tell stores apart. The unassigned group is kept to find a store's span, by a
+    window over its county-year rows (never its raw rows); then each county's years are
     filled from a per-county year map, so no branch of the plan is computed twice.
     """
-    keys = COUNTY_ANNUAL_KEYS
-    annual = cell_annual_means(clean)
     # No hint: adaptive execution broadcasts the mask when its runtime size is under the
     # broadcast threshold and otherwise joins by shuffle on the cell.
     labelled = annual.join(mask, CELL, "left")
@@ -94,6 +92,11 @@ def county_annual_from(clean: DataFrame, mask: DataFrame) -> DataFrame:
                          F.col("by_year")[F.col("year")].alias("value"))
 
 
+def county_annual_from(clean: DataFrame, mask: DataFrame) -> DataFrame:
+    """County annual means of deduplicated grid rows."""
+    return county_means(cell_annual_means(clean), mask, COUNTY_ANNUAL_KEYS)
+
+
 def county_annual_plan(spark: SparkSession, grid: DataFrame, features: DataFrame,
                        variable: str | None = None, scenarios: Sequence[str] | None = None) -> DataFrame:
     """The whole county annual table as one lazy plan (no output written).
@@ -192,14 +195,16 @@ def build_county_annual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Wide CSV export -------------------------------------------------------------------
 
-def annual_csv_lines(annual: DataFrame) -> DataFrame:
+def annual_csv_lines(annual: DataFrame, folder: Sequence[str] = ()) -> DataFrame:
     """The lines of one wide CSV file per dataset: header, then one line per year.
 
+    With a ``folder`` column the file name begins with that folder.
+
     Counties are ordered by code; a value's text is Spark's shortest round-trip form of
     the double, and a missing value is an empty field.
     """
-    keys = COUNTY_ANNUAL_KEYS
-    file_name = F.concat_ws("_", "model", "scenario", "variable")
+    keys = [*folder, *COUNTY_ANNUAL_KEYS]
+    file_name = F.concat_ws("/", *folder, F.concat_ws("_", "model", "scenario", "variable"))
     cols = annual.groupBy(*keys).agg(
         F.array_sort(F.collect_set(F.struct("fips", "county"))).alias("cols"))
     yearly = annual.groupBy(*keys, "year").agg(
@@ -233,7 +238,7 @@ def write_annual_csvs(spark: SparkSession, lines: DataFrame, out_dir: str) -> li
     for folder in list_names(spark, staging):
         if not folder.startswith("file_name="):
             continue
-        name = folder[len("file_name="):]
+        name = unquote(folder[len("file_name="):])
         parts = [p for p in list_names(spark, f"{staging}/{folder}") if p.startswith("part-")]
         for p in parts:
             if not rename_path(spark, f"{staging}/{folder}/{p}", f"{out_dir}/{name}"):

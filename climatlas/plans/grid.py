@@ -122,9 +122,9 @@ def cell_annual_means(clean: DataFrame) -> DataFrame:
         F.avg("value").alias("value")).select(*CELL_ANNUAL_COLUMNS)
 
 
-def write_clean_grid(clean: DataFrame, path: str, files_per_partition: int | None = None) -> None:
+def write_clean_grid(clean: DataFrame, path: str) -> None:
     """Store the clean grid as Parquet partitioned by variable and scenario."""
-    write_partitioned(clean, path, ["variable", "scenario"], "overwrite", files_per_partition)
+    write_partitioned(clean, path, ["variable", "scenario"], rebalance=True)
 
 
 def scan_grid(spark: SparkSession, data_dir: str) -> DataFrame:

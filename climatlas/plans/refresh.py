@@ -62,7 +62,7 @@ def run_atlas_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
                "downloads": reconcile_dir, "county_annual_grid": grid_table}
     for name, (df, partition_by) in serving_tables(spark, data_dir, long).items():
         path = f"{out_dir}/serving/{name}"
-        write_partitioned(df, path, partition_by, "overwrite")
+        write_partitioned(df, path, partition_by)
         written[name] = path
     grid_long = read_county_annual(spark, grid_table)
     path = f"{out_dir}/serving/grid_county_annual_display"
