@@ -8,8 +8,8 @@ agree in a coordinate with the probability of their weighted Jaccard similarity.
 
 Documents that agree in all five coordinates of one of 24 bands become candidates: at a
 similarity of 0.8 a pair is missed once in 14,000 times. A group that shares a band is not
-paired up. Its members meet a few leaders, the members with the smallest hashed ids, and as
-these differ from band to band a large group is joined by many overlapping stars. Candidates
+paired up. Its members meet three leaders, those with the smallest and largest id and one in
+between, and as these differ from band to band a large group is joined by many overlapping stars. Candidates
 are linked if the exact Jaccard similarity of their shingle sets is at least 0.8.
 """
 
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climatlas.llm.components import components
+from climatlas.llm.key_filter import rows_with_keys
 from climatlas.llm.storage import stored
 from climatlas.llm.text import by_text, mix, shingles, slices, words
 from climatlas.sources.tables import read_table
@@ -30,10 +31,10 @@ from climatlas.sources.tables import read_table
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
-LEADERS = 3
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 _LOW = np.uint64((1 << 40) - 1)
+_BETWEEN = 0x2A5C9E3671D4B38F
 
 
 def _shingle_sets(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,19 +121,17 @@ def _similar(batches):
 def near_duplicate_links(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """Linked pairs ``(a, b)`` among the documents of ``sketches(id, bands)``."""
     banded = sketches.select("id", F.explode("bands").alias("band"))
-    order = [F.struct(F.xxhash64(F.lit(k), "id").alias("rank"), "id") for k in range(LEADERS)]
-    leaders = stored(banded.groupBy("band")
-                     .agg(F.count("*").alias("n"), *[F.min(x).alias(f"l{k}") for k, x in enumerate(order)])
-                     .where("n > 1")
-                     .select("band", F.array_distinct(F.array(*[f"l{k}.id" for k in range(LEADERS)])).alias("leaders")),
-                     "leaders")
+    # Flipping some bits of the ids gives them another order; flipping them again gives the id.
+    flipped = F.col("id").bitwiseXOR(F.lit(_BETWEEN))
+    leaders = stored(banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min(flipped).alias("id"))
+                     .where("low < high")
+                     .select("band", F.array_distinct(F.array("low", "high", flipped)).alias("leaders")), "leaders")
     pairs = stored(banded.join(leaders, "band").select("id", F.explode("leaders").alias("leader"))
                    .where("id <> leader")
                    .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
                    .distinct(), "candidates")
-    near = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = stored(texts.join(near, "id", "left_semi").mapInArrow(_shingle_bytes, "id long, shingles binary"),
-                  "shingles")
+    near = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    sets = stored(rows_with_keys(texts, near, "id").mapInArrow(_shingle_bytes, "id long, shingles binary"), "shingles")
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
             .mapInArrow(_similar, "a long, b long"))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climatlas.llm.components import components
+from climatlas.llm.key_filter import rows_with_keys
 from climatlas.llm.storage import stored
 from climatlas.llm.text import mix, shingles, slices, span_hashes, words
 from climatlas.sources.tables import read_table
@@ -121,8 +122,8 @@ def _similar_contents(paragraphs: DataFrame) -> DataFrame:
                    .where("leader <> other").drop("other"), "bands")
     pairs = stored(banded.join(mixed, "band").where("content <> leader")
                    .select(F.col("leader").alias("a"), F.col("content").alias("b")).distinct(), "candidates")
-    near = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
-    sets = stored(paragraphs.where("bands IS NOT NULL").select("content", "shingles").join(near, "content", "left_semi")
+    near = pairs.select(F.col("a").alias("content")).union(pairs.select("b"))
+    sets = stored(rows_with_keys(paragraphs.where("bands IS NOT NULL").select("content", "shingles"), near, "content")
                   .groupBy("content").agg(F.max("shingles").alias("shingles")), "shingles")
     return components(pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("x")), "a")
                       .join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("y")), "b")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from climatlas.llm.context_tree import score_texts
 from climatlas.llm.fingerprints import fingerprint, fingerprint_documents, likeness
+from climatlas.llm.key_filter import rows_with_keys
 from climatlas.llm.near_dedup import near_duplicate_classes
 from climatlas.llm.packing import default_tokenizer, pack_documents
 from climatlas.llm.piece_encoding import CharacterMap, encode_documents
@@ -54,6 +55,14 @@ def by_id(df):
     return {r.doc_id: r for r in rows}
 
 
+def test_key_filter_keeps_every_key_and_few_others(spark):
+    rows = spark.range(-5000, 20_000).selectExpr("nullif(id, 7) AS id", "id AS bucket", "'x' AS byte")
+    kept = rows_with_keys(rows, spark.range(-5000, 20_000, 50).union(rows.where("id IS NULL").select("id")), "id")
+    found = {r.id for r in kept.collect()}
+    assert kept.columns == rows.columns and set(range(-5000, 20_000, 50)) <= found and len(found) < 510 and None not in found
+    assert rows_with_keys(rows, rows.where("false"), "id").isEmpty()
+
+
 def test_near_duplicates(docs):
     found = by_id(near_duplicate_classes(docs))
     assert len(found) == len(texts())
