@@ -7,10 +7,13 @@ The earliest dart in each of 120 coordinates is the signature (DartMinHash), so
 agree in a coordinate with the probability of their weighted Jaccard similarity.
 
 Documents that agree in all five coordinates of one of 24 bands become candidates: at a
-similarity of 0.8 a pair is missed once in 14,000 times. A group that shares a band is not
-paired up. Its members meet three leaders, those with the smallest and largest id and one in
-between, and as these differ from band to band a large group is joined by many overlapping stars. Candidates
-are linked if the exact Jaccard similarity of their shingle sets is at least 0.8.
+similarity of 0.8 a pair is missed once in 14,000 times. Candidates are linked if the exact
+Jaccard similarity of their shingle sets is at least 0.8.
+
+A group that shares a band is not paired up at once. Its members first meet three leaders, those
+with the smallest and largest id and one in between, which joins most groups into one class. Groups
+that still hold several classes get more and more fresh leaders, each compared with the members
+of other classes, until one class is left or every member has led.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climatlas.llm.components import components
@@ -31,6 +34,8 @@ from climatlas.sources.tables import read_table
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
+FIRST_LEADERS = 3
+MORE_LEADERS = 8
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 _LOW = np.uint64((1 << 40) - 1)
@@ -118,23 +123,49 @@ def _similar(batches):
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def near_duplicate_links(sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Linked pairs ``(a, b)`` among the documents of ``sketches(id, bands)``."""
+def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose shingle sets are similar enough."""
+    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+            .mapInArrow(_similar, "a long, b long"))
+
+
+def _ordered(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def linked_documents(sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(node, component)`` of the documents of ``sketches(id, bands)`` that have a link."""
     banded = sketches.select("id", F.explode("bands").alias("band"))
     # Flipping some bits of the ids gives them another order; flipping them again gives the id.
     flipped = F.col("id").bitwiseXOR(F.lit(_BETWEEN))
-    leaders = stored(banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min(flipped).alias("id"))
+    leaders = stored(banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min(flipped).alias("id"),
+                                                F.count("*").alias("n"))
                      .where("low < high")
-                     .select("band", F.array_distinct(F.array("low", "high", flipped)).alias("leaders")), "leaders")
+                     .select("band", "n", F.array_distinct(F.array("low", "high", flipped)).alias("leaders")), "leaders")
     pairs = stored(banded.join(leaders, "band").select("id", F.explode("leaders").alias("leader"))
-                   .where("id <> leader")
-                   .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-                   .distinct(), "candidates")
+                   .where("id <> leader").select(*_ordered("id", "leader")).distinct(), "candidates")
     near = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
     sets = stored(rows_with_keys(texts, near, "id").mapInArrow(_shingle_bytes, "id long, shingles binary"), "shingles")
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-            .mapInArrow(_similar, "a long, b long"))
+    classes = components(_similar_pairs(pairs, sets))
+    members = stored(banded.join(leaders.where(F.col("n") > FIRST_LEADERS).select("band", "n"), "band"), "members")
+    led, limit = 0, FIRST_LEADERS * MORE_LEADERS
+    while True:
+        placed = (members.join(classes, members.id == classes.node, "left")
+                  .select("band", "n", "id", F.coalesce("component", "id").alias("class")))
+        mixed = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        members = stored(placed.join(mixed.select("band"), "band"), "unsettled")
+        if members.isEmpty():
+            return classes
+        # A member leads once: in the round that its place in the group, by a hash, falls to.
+        place = F.pmod(F.xxhash64("id"), F.col("n"))
+        fresh = members.where((place >= led) & (place < limit)).select("band", F.col("id").alias("leader"), F.col("class").alias("own"))
+        pairs = stored(members.join(fresh, "band").where("class <> own").select(*_ordered("id", "leader")).distinct(), "candidates")
+        found = stored(_similar_pairs(pairs, sets), "similar")
+        if not found.isEmpty():
+            classes = components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found))
+        members = members.where(F.col("n") > limit).select("band", "n", "id")
+        led, limit = limit, limit * MORE_LEADERS
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -155,7 +186,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                      .select("id", F.coalesce("copy_of", "id").alias("copy_of"),
                              F.when(F.coalesce("copy_of", "id") == F.col("id"), F.col("bands")).alias("bands")),
                      "members")
-    classes = components(near_duplicate_links(members.where("bands IS NOT NULL"), known))
+    classes = linked_documents(members.where("bands IS NOT NULL"), known)
     found = (members.join(classes, members.copy_of == classes.node, "left")
              .select(F.col("id").alias(id_col), F.coalesce("component", "copy_of").alias("class_id"), "copy_of"))
     return found.unionByName(texts.where("id IS NULL").select(

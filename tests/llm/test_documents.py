@@ -70,6 +70,25 @@ def test_near_duplicates(docs):
     assert found[2].copy_of == 0 and found[4].class_id == 3 and found[5].class_id == 5
 
 
+def test_near_duplicates_in_a_large_group_of_edited_copies(spark):
+    """Most copies are too unlike each other; only those edited in about the same places are linked."""
+    base, draw, rows = words(129, 31), random.Random(32), []
+    for i in range(150):
+        copy = base.copy()
+        for at in draw.sample(range(5, 124), 2):
+            copy[at] = f"edit{i}"
+        rows.append((i, " ".join(copy)))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(125)} for _, t in rows]
+    label = list(range(len(rows)))
+    for b in range(len(rows)):
+        for a in range(b):
+            if label[a] != label[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    found = by_id(near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert 20 < len(set(label)) < 140 and [found[i].class_id for i in range(len(rows))] == label
+
+
 def test_repeated_passages(docs):
     rows = repeated_passages(docs.where("doc_id > 2")).collect()
     assert {(r.doc_id, *r.first_doc_ids) for r in rows} == {(11, 10)}
