@@ -12,8 +12,14 @@ the exact similarity of their five-word shingles is 0.8 or more. Shorter paragra
 changed word leaves less than that, repeat only if they are equal. Linked texts are clustered
 by connected components. The first document of a cluster, by id, keeps its paragraph.
 
-Only runs of adjacent repeated paragraphs of at least 24 words are reported: with the
-unmatched words at both ends these are passages of about 50 words. Common sentences stay.
+Runs of adjacent repeated paragraphs of at least 24 words are reported: with the unmatched
+words at both ends these are passages of about 50 words. Common sentences stay.
+
+An edit breaks such a run, so passages with edits are found word by word. Two passages of 50 or more
+words with a similarity of 0.8 have at least 24 words in a row in common. Of every 24 words in
+a row, at least one run of 16 is an anchor, chosen by its hash alone, so both texts have that
+anchor. A text is aligned with the first document of each of its anchors, and what lies between
+equal stretches belongs to the passage if the whole of it is similar enough on both sides.
 """
 
 from __future__ import annotations
@@ -36,11 +42,14 @@ LONG_PARAGRAPH = 13
 MIN_SIMILARITY = 0.8
 MIN_RUN_WORDS = 24
 BANDS = 2
+ANCHOR_DOUBLINGS = 4  # 16 words
+ANCHOR_CHOICES = 9
+MIN_PASSAGE_WORDS = 50
 
 _STEP = np.uint64(0xA24BAED4963EE407)
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _SEEDS = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
-_COLUMNS = ("id long, number int, begin long, finish long, n_words long, content long, bands array<long>, "
+_COLUMNS = ("id long, number int, word long, begin long, finish long, n_words long, content long, bands array<long>, "
             "shingles binary")
 
 
@@ -92,12 +101,12 @@ def _paragraphs(batches):
             finish = np.where(final, chars[texts.offsets[text + 1]] - chars[texts.offsets[text]], np.r_[begin[1:], 0])
             number = np.arange(len(first)) - np.searchsorted(text, text)
             yield pa.RecordBatch.from_arrays([
-                ids.take(pa.array(text + texts.first)), pa.array(number, pa.int32()), pa.array(begin), pa.array(finish),
+                ids.take(pa.array(text + texts.first)), pa.array(number, pa.int32()), pa.array(first - np.searchsorted(found.text, text)), pa.array(begin), pa.array(finish),
                 pa.array(size), pa.array(content.view(np.int64)),
                 pa.array([b.tolist() if x else None for b, x in zip(bands, long)], pa.list_(pa.int64())),
                 pa.array([np.unique(small[a:b]).tobytes() if x else None
                           for a, b, x in zip(limits[:-1], limits[1:], long)], pa.binary())],
-                ["id", "number", "begin", "finish", "n_words", "content", "bands", "shingles"])
+                ["id", "number", "word", "begin", "finish", "n_words", "content", "bands", "shingles"])
 
 
 def span_hashes_of_words(value: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -130,17 +139,124 @@ def _similar_contents(paragraphs: DataFrame) -> DataFrame:
                       .mapInArrow(_similar, "a long, b long"))
 
 
+def word_runs(value: np.ndarray, doublings: int) -> np.ndarray:
+    """A hash of the ``2 ** doublings`` words from each word on, from the hashes of the words."""
+    for k in range(doublings):
+        value = mix(value[:-(1 << k)] * _STEP + value[1 << k:])
+    return value
+
+
+def _anchors(batches):
+    for batch in batches:
+        for texts in slices(batch.column("text")):
+            found = words(texts)
+            run = word_runs(found.hash, ANCHOR_DOUBLINGS)
+            inside = np.flatnonzero(found.text[:len(run)] == found.text[len(found.text) - len(run):])
+            run, text = run[inside], found.text[inside]
+            if len(run) > ANCHOR_CHOICES:
+                least = np.lib.stride_tricks.sliding_window_view(run, ANCHOR_CHOICES).argmin(axis=1)
+                chosen = np.unique(least + np.arange(len(least)))
+                run, text = run[chosen], text[chosen]
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(text + texts.first)), pa.array(run.view(np.int64))],
+                                             ["id", "anchor"])
+
+
+def _word_arrays(batches):
+    """Per text the hashes of its words, and the characters at which they begin and the text ends."""
+    for batch in batches:
+        hashes, begins = [], []
+        for texts in slices(batch.column("text")):
+            found = words(texts)
+            chars = np.cumsum(np.r_[0, texts.starts_char()])
+            limits = np.searchsorted(found.text, np.arange(len(texts) + 1))
+            small = (found.hash >> np.uint64(32)).astype(np.uint32)
+            for i, (a, b) in enumerate(zip(limits[:-1], limits[1:])):
+                hashes.append(small[a:b].tobytes())
+                begins.append((chars[np.r_[found.start[a:b], texts.offsets[i + 1]]] - chars[texts.offsets[i]]).astype(np.int32).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(hashes, pa.binary()), pa.array(begins, pa.binary())],
+                                         ["id", "hashes", "begins"])
+
+
+def _equal_stretches(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Rows (place in ``x``, place in ``y``, length) of stretches that both have, in the order of ``x``."""
+    order = np.argsort(y, kind="stable")
+    at = np.minimum(np.searchsorted(y[order], x), len(y) - 1)
+    place = np.where(y[order[at]] == x, order[at], -1)
+    hits = np.flatnonzero(place >= 0)
+    out, i, shift = [], 0, 0
+    while (k := np.searchsorted(hits, i)) < len(hits):
+        i = int(hits[k])
+        j = i + shift if 0 <= i + shift < len(y) and y[i + shift] == x[i] else int(place[i])
+        n = min(len(x) - i, len(y) - j)
+        differ = x[i:i + n] != y[j:j + n]
+        size = int(differ.argmax()) if differ.any() else n
+        out.append((i, j, size))
+        i, shift = i + size, j - i
+    return np.array(out, np.int64).reshape(-1, 3)
+
+
+def similar_passages(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
+    """Word ranges of ``own`` that are similar to a passage of ``other``; both are hashes of words."""
+    x, y = (word_runs(v.astype(np.uint64), 2)[:-1] * _STEP + v[SHINGLE_WORDS - 1:] for v in (own, other))
+    if not len(x) or not len(y):
+        return []
+    i, j, size = _equal_stretches(x, y).T
+    if len(i) > 2:  # a common phrase inside an edit may lead elsewhere
+        stray = (j[:-2] < j[2:]) & ((j[1:-1] < j[:-2]) | (j[1:-1] > j[2:]))
+        keep = np.r_[True, ~stray, True]
+        i, j, size = i[keep], j[keep], size[keep]
+    turns = np.r_[np.flatnonzero(j[1:] < j[:-1] + size[:-1]) + 1, len(i)]
+    both, out = np.cumsum(np.r_[0, size]), []
+    for a in range(len(i)):
+        b = slice(a, turns[np.searchsorted(turns, a, "right")])
+        shared = both[b.start + 1:b.stop + 1] - both[a]
+        end = i[b] + size[b]
+        total = end - i[a] + j[b] + size[b] - j[a] - shared
+        good = np.flatnonzero((shared >= MIN_SIMILARITY * total) & (end - i[a] + SHINGLE_WORDS - 1 >= MIN_PASSAGE_WORDS))
+        if len(good):
+            first, last = int(i[a]), int(end[good[-1]]) + SHINGLE_WORDS - 1
+            if out and first <= out[-1][1]:
+                first, last = out[-1][0], max(last, out.pop()[1])
+            out.append((first, last))
+    return out
+
+
+def _aligned(batches):
+    for batch in batches:
+        rows = []
+        for own, first, x, y, begins in zip(*(batch.column(c) for c in ("id", "first", "x", "y", "begins"))):
+            x, y = (np.frombuffer(v.as_py(), np.uint32) for v in (x, y))
+            begins = np.frombuffer(begins.as_py(), np.int32)
+            rows += [(own.as_py(), a, b, int(begins[a]), int(begins[b]), [first.as_py()]) for a, b in similar_passages(x, y)]
+        columns = list(zip(*rows)) or [[]] * 6
+        yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.list_(pa.int64()))],
+                                         ["id", "word", "last_word", "begin", "finish", "firsts"])
+
+
+def _edited_passages(texts: DataFrame) -> DataFrame:
+    """Passages that resemble one of the first document with the same anchor."""
+    anchors = stored(texts.mapInArrow(_anchors, "id long, anchor long"), "anchors")
+    shared = stored(anchors.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                    .where("first < last").drop("last"), "shared")
+    pairs = stored(anchors.join(shared, "anchor").where("id <> first").select("id", "first").distinct(), "candidates")
+    near = pairs.select("id").union(pairs.select("first"))
+    arrays = stored(rows_with_keys(texts, near, "id").mapInArrow(_word_arrays, "id long, hashes binary, begins binary"), "words")
+    return (pairs.join(arrays.withColumnRenamed("hashes", "x"), "id")
+            .join(arrays.select(F.col("id").alias("first"), F.col("hashes").alias("y")), "first")
+            .mapInArrow(_aligned, "id long, word long, last_word long, begin long, finish long, firsts array<long>"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of ``docs`` that an earlier document, by id, has as well.
 
     One row for each passage: ``doc_id``, ``begin`` and ``length`` in characters, ``n_words`` and
-    ``first_doc_ids``, the documents that keep it. Repeats within one document are not
+    ``first_doc_ids``, the earlier documents that it was found in. Repeats within one document are not
     reported. Null and empty texts have no passages; rows without an id are left out.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     paragraphs = stored(texts.mapInArrow(_paragraphs, _COLUMNS), "paragraphs")
     alike = _similar_contents(paragraphs)
-    placed = paragraphs.select("id", "number", "begin", "finish", "n_words", "content")
+    placed = paragraphs.select("id", "number", "word", "begin", "finish", "n_words", "content")
     clusters = alike.select(F.col("node").alias("content"), "component")
     first = stored(placed.select("id", "content").groupBy("content").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                    .join(clusters, "content", "left"), "contents")
@@ -152,10 +268,18 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     copies = placed.join(repeats, "content").where("id <> first").drop("content").distinct()
     by_text = Window.partitionBy("id").orderBy("number")
     runs = copies.withColumn("run", F.col("number") - F.dense_rank().over(by_text))
-    return (runs.groupBy("id", "run")
+    equal = (runs.groupBy("id", "run")
+             .agg(F.min("word").alias("word"), F.max(F.col("word") + F.col("n_words")).alias("last_word"), F.min("begin").alias("begin"),
+                  F.max("finish").alias("finish"), F.collect_set("first").alias("firsts"))
+             .where(F.col("last_word") - F.col("word") >= MIN_RUN_WORDS).drop("run"))
+    # Passages found both ways, or in several documents, overlap: they become one.
+    in_order = Window.partitionBy("id").orderBy("word", "last_word")
+    before = F.max("last_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (equal.unionByName(_edited_passages(texts)).withColumn("opens", F.coalesce(F.col("word") > before, F.lit(True)).cast("int"))
+            .withColumn("passage", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).groupBy("id", "passage")
             .agg(F.min("begin").alias("begin"), (F.max("finish") - F.min("begin")).alias("length"),
-                 F.sum("n_words").alias("n_words"), F.array_sort(F.collect_set("first")).alias("first_doc_ids"))
-            .where(F.col("n_words") >= MIN_RUN_WORDS)
+                 (F.max("last_word") - F.min("word")).alias("n_words"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("firsts")))).alias("first_doc_ids"))
             .select(F.col("id").alias(id_col), "begin", "length", "n_words", "first_doc_ids"))
 
 

@@ -96,6 +96,21 @@ def test_repeated_passages(docs):
     assert left[10].text == texts()[10] and left[11].text == texts()[11][:rows[0].begin] + texts()[11][rows[0].begin + rows[0].length:]
 
 
+def test_repeated_passages_with_an_edit(spark):
+    """Sixty words copied into other surroundings with a word changed, left out or added."""
+    rows, edits = [], (["changed"], [], ["one", "more"])
+    for i in range(30):
+        passage = words(60, 100 + i)
+        copy = passage[:30] + edits[i % 3] + passage[31:]
+        for k, own in enumerate((passage, copy)):
+            rows.append((i + 100 * k, " ".join(words(80, 200 + i + 50 * k) + own + words(80, 300 + i + 50 * k))))
+    found = by_id(repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r.first_doc_ids for i, r in found.items()} == {100 + i: [i] for i in range(30)}
+    for i, text in rows[1::2]:
+        passage = " ".join(text.split()[80:-80])
+        assert text[found[i].begin:found[i].begin + found[i].length].strip() == passage
+
+
 def test_quality_measures(docs):
     for i, r in by_id(measure_quality(docs)).items():
         text = texts()[i] or ""
