@@ -19,8 +19,9 @@ from climatlas.operators.aggregation import all_counties_mean
 from climatlas.operators.lookups import lookup_fips
 from climatlas.session import new_work_dir
 from climatlas.sinks.tables import read_partitioned, replace_datasets
+from climatlas.sinks.storage import delete_own_path
 from climatlas.sources.annual_csv import (DATASET_KEYS, LONG_COLUMNS, LONG_SCHEMA, named_datasets,
-                                          parse_annual_lines)
+                                          parse_annual_lines, read_csv_lines)
 from climatlas.sources.tables import collect_lookup, read_table
 
 
@@ -44,6 +45,13 @@ def run_annual_ingest(spark: SparkSession, lines: DataFrame, table_dir: str,
     replace_datasets(spark, rejects_dir, parsed.rejects(), lines.select("path"), ["path"], [])
 
 
+def run_annual_folder_ingest(spark: SparkSession, folder: str, table_dir: str, rejects_dir: str) -> None:
+    """``run_annual_ingest`` for all the files below ``folder``, read where they lie."""
+    work = new_work_dir(spark, "csv-lines")
+    run_annual_ingest(spark, read_csv_lines(spark, folder, work), table_dir, rejects_dir)
+    delete_own_path(spark, work)
+
+
 def read_annual_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored long annual table."""
     return read_partitioned(spark, table_dir, LONG_COLUMNS, LONG_SCHEMA)

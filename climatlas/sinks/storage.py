@@ -17,6 +17,12 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, without a slash at the end."""
+    fs, hpath = _fs_and_path(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))

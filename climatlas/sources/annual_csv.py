@@ -2,7 +2,7 @@
 
 Each file is ``<folder>/<model>_<scenario>_<variable>.csv``: a header ``year,<county>,...``
 then one line per year, with county columns in a different order in every file. Files
-arrive as rows ``(path, line_no, line)``. Columns are matched to names by position
+arrive as rows ``(path, line_no, line)``, from a table or read from their folders. Columns are matched to names by position
 within their own file only, so a multi-file CSV read (which matches by position across
 files and silently swaps counties) is never used.
 
@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climatlas.functions.names import csv_name_is_valid, csv_name_parts, parent_segment
+from climatlas.sinks.storage import qualified_path
 
 DATASET_KEYS = ["folder", "model", "scenario", "variable"]
 LONG_COLUMNS = DATASET_KEYS + ["year", "county", "value"]
@@ -32,6 +33,29 @@ REJECT_BAD_CELL = "bad cell"
 REJECT_REPEATED_YEAR = "repeated year"
 
 
+def read_csv_lines(spark: SparkSession, root: str, work_dir: str) -> DataFrame:
+    """Lines ``(path, line_no, line)`` of all files below the folder ``root``.
+
+    ``path`` is relative to ``root``. Small files share a task and a large one is split, so
+    only the metadata of a line tells its file and whether it stands in the file's first
+    block. A file's header is the first line there; it gets number 1, and each other line
+    a higher number of its own. Spark passes over files without a single byte. The lines are
+    written to ``work_dir`` before they are numbered, so that all later steps see the same ones.
+    """
+    below = len(qualified_path(spark, root)) + 2
+
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    scanned = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+               .select(path.substr(F.lit(below), F.length(path)).alias("path"),
+                       (F.col("_metadata.file_block_start") == 0).alias("begins"),
+                       F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")))
+    scanned.write.parquet(work_dir)
+    lines = spark.read.schema(scanned.schema).parquet(work_dir)
+    first = lines.where("begins").groupBy("path").agg(F.min("place").alias("first"))
+    number = F.when(F.col("place") == F.col("first"), 1).otherwise(F.col("place") + 2)
+    return lines.join(first, "path").select("path", number.alias("line_no"), "line")
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Exact repeats once; one trailing CR off every line, a leading BOM off line 1."""
     text = F.col("line")
@@ -122,8 +146,8 @@ def parse_annual_lines(lines: DataFrame) -> AnnualParse:
     cells = data.select("path", *DATASET_KEYS, "year", "year_pos", "repeated",
                         F.size("names").alias("n_names"), cell)
     cells = cells.where((F.col("pos") != F.col("year_pos") - 1) & (F.col("pos") < F.col("n_names")))
+    missing = F.col("col.text").isNull() | (F.col("col.text") == "") | (F.lower("col.text") == "nan")
     text = F.trim("col.text")
-    missing = text.isNull() | (text == "") | (F.lower(text) == "nan")
     # The cast alone would also read "12d" and "Infinity".
     number = F.when(text.rlike(NUMBER), text.try_cast("double"))
     cells = cells.select(
