@@ -36,6 +36,11 @@ def state_regions(features: DataFrame, prefix: str = STATE_PREFIX) -> DataFrame:
     return parse_regions(features.where(F.col("id").startswith(prefix)))
 
 
+def first_names(regions: DataFrame) -> DataFrame:
+    """``(fips, county)``: the name that the first feature of each code has."""
+    return regions.groupBy("fips").agg(F.min_by("county", "ord").alias("county"))
+
+
 def cell_mask(cells: DataFrame, regions: DataFrame) -> DataFrame:
     """``(grid, lat, lon, fips, county)`` for every cell; NULL where no county contains it."""
     return assign_regions(cells.select(*MASK_KEYS), regions, MASK_KEYS)
