@@ -1,25 +1,21 @@
-"""Passages that repeat across documents, by MinHash banding of paragraphs.
-
-Copied passages rarely sit on line breaks, so a text is cut into paragraphs by its own words:
-a paragraph begins where a hash of two adjacent words is the smallest within five words to
-either side. A passage that is copied into other surroundings gets the same cuts, except for
-its first and last few words.
-
-Paragraphs of 13 or more words meet in bands of one MinHash value each, two for each
-paragraph, which finds 96 % of the pairs at a Jaccard similarity of 0.8 and more with rising
-similarity; a passage of many paragraphs gives as many chances. Colliding texts are linked if
-the exact similarity of their five-word shingles is 0.8 or more. Shorter paragraphs, where one
-changed word leaves less than that, repeat only if they are equal. Linked texts are clustered
-by connected components. The first document of a cluster, by id, keeps its paragraph.
-
-Runs of adjacent repeated paragraphs of at least 24 words are reported: with the unmatched
-words at both ends these are passages of about 50 words. Common sentences stay.
-
-An edit breaks such a run, so passages with edits are found word by word. Two passages of 50 or more
-words with a similarity of 0.8 have at least 24 words in a row in common. Of every 24 words in
-a row, at least one run of 16 is an anchor, chosen by its hash alone, so both texts have that
-anchor. A text is aligned with the first document of each of its anchors, and what lies between
-equal stretches belongs to the passage if the whole of it is similar enough on both sides.
+"""Passages that repeat across documents, by MinHash banding of overlapping paragraphs.
+
+Copied passages rarely sit on line breaks, so every few dozen words in a row count as a
+paragraph. Its band is the smallest hash among its runs of words:
+
+- the runs of 32 words in a paragraph of 50. Passages of 50 equal words share this band;
+- the runs of 16 words in a paragraph of 24. Passages of 50 words with edits that leave them
+  a similarity of 0.8 have 24 equal words in a row, and so share this one.
+
+Neighbouring paragraphs mostly have the same smallest run, so a text has a band for every five
+words or so. Texts that collide are aligned word by word. What lies between equal stretches belongs to
+the passage if the whole of it, 50 words or more, has an exact Jaccard similarity of 0.8 in
+five-word shingles on both sides.
+
+A text meets the first document of each of its bands. Documents that share a band but no passage
+with its first document, such as users of a common phrase, are parted by a second band: they
+meet again by pairs of bands that stand close to each other. Documents linked by passages
+are clustered by connected components; the first one of a cluster keeps all its text.
 """
 
 from __future__ import annotations
@@ -31,112 +27,20 @@ from pyspark.sql import functions as F
 
 from climatlas.llm.components import components
 from climatlas.llm.key_filter import rows_with_keys
-from climatlas.llm.storage import stored
-from climatlas.llm.text import mix, shingles, slices, span_hashes, words
+from climatlas.llm.storage import Scratch
+from climatlas.llm.text import mix, slices, words
 from climatlas.sources.tables import read_table
 
-REACH = 5
-LOOP_WORDS = 4
 SHINGLE_WORDS = 5
-LONG_PARAGRAPH = 13
 MIN_SIMILARITY = 0.8
-MIN_RUN_WORDS = 24
-BANDS = 2
-ANCHOR_DOUBLINGS = 4  # 16 words
-ANCHOR_CHOICES = 9
 MIN_PASSAGE_WORDS = 50
+#: Doublings of a run's length (16 and 32 words), and runs in a paragraph.
+BANDS = [(4, 9), (5, 19)]
+#: Bands within so many words of each other make a pair.
+PAIR_WORDS = 64
+PAIRS = 12
 
 _STEP = np.uint64(0xA24BAED4963EE407)
-_NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
-_SEEDS = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
-_COLUMNS = ("id long, number int, word long, begin long, finish long, n_words long, content long, bands array<long>, "
-            "shingles binary")
-
-
-def paragraph_starts(text: np.ndarray, value: np.ndarray) -> np.ndarray:
-    """Indices of the words that begin a paragraph, given text number and hash of each word."""
-    n = len(text)
-    pair = mix(value + np.r_[value[1:], np.uint64(0)] * _STEP)
-    cut = np.ones(n, bool)
-    for k in range(1, min(REACH, n - 1) + 1):
-        same = text[k:] == text[:-k]
-        cut[k:] &= ~same | (pair[k:] < pair[:-k])
-        cut[:-k] &= ~same | (pair[:-k] <= pair[k:])
-    # A word said over and over has no smallest hash: where such a loop begins and ends is a cut.
-    said = np.flatnonzero(np.r_[True, (value[1:] != value[:-1]) | (text[1:] != text[:-1]), True])
-    loop = np.diff(said) >= LOOP_WORDS
-    cut[said[:-1][loop]] = True
-    cut[said[1:][loop & (said[1:] < n)]] = True
-    cut[np.flatnonzero(np.r_[True, text[1:] != text[:-1]])] = True
-    return np.flatnonzero(cut)
-
-
-def _paragraphs(batches):
-    for batch in batches:
-        ids = batch.column("id")
-        for texts in slices(batch.column("text")):
-            found = words(texts)
-            if not len(found.text):
-                continue
-            first = paragraph_starts(found.text, found.hash)
-            last = np.r_[first[1:], len(found.text)]
-            text, size = found.text[first], last - first
-            content = span_hashes_of_words(found.hash, first, last)
-            at, value = shingles(found, SHINGLE_WORDS)
-            own = np.searchsorted(first, at, "right") - 1
-            inside = at + SHINGLE_WORDS <= last[own]
-            own, value = own[inside], value[inside]
-            low = np.full((BANDS, len(first)), _NONE)
-            limits = np.searchsorted(own, np.arange(len(first) + 1))
-            some = np.flatnonzero(limits[:-1] < limits[1:])
-            for band in range(BANDS):
-                if len(some):
-                    low[band, some] = np.minimum.reduceat(mix(value ^ _SEEDS[band]), limits[some])
-            bands = mix(low + np.arange(BANDS, dtype=np.uint64)[:, None]).view(np.int64).T
-            long = size >= LONG_PARAGRAPH
-            small = (value >> np.uint64(32)).astype(np.uint32)
-            chars = np.cumsum(np.r_[0, texts.starts_char()])
-            begin = chars[found.start[first]] - chars[texts.offsets[text]]
-            final = np.r_[text[1:] != text[:-1], True]
-            finish = np.where(final, chars[texts.offsets[text + 1]] - chars[texts.offsets[text]], np.r_[begin[1:], 0])
-            number = np.arange(len(first)) - np.searchsorted(text, text)
-            yield pa.RecordBatch.from_arrays([
-                ids.take(pa.array(text + texts.first)), pa.array(number, pa.int32()), pa.array(first - np.searchsorted(found.text, text)), pa.array(begin), pa.array(finish),
-                pa.array(size), pa.array(content.view(np.int64)),
-                pa.array([b.tolist() if x else None for b, x in zip(bands, long)], pa.list_(pa.int64())),
-                pa.array([np.unique(small[a:b]).tobytes() if x else None
-                          for a, b, x in zip(limits[:-1], limits[1:], long)], pa.binary())],
-                ["id", "number", "word", "begin", "finish", "n_words", "content", "bands", "shingles"])
-
-
-def span_hashes_of_words(value: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """A hash of each run of words, from the hashes of its words in order."""
-    return span_hashes(np.ascontiguousarray(value).view(np.uint8), first * 8, last * 8)
-
-
-def _similar(batches):
-    for batch in batches:
-        keep = []
-        for x, y in zip(batch.column("x"), batch.column("y")):
-            x, y = (np.frombuffer(v.as_py(), np.uint32) for v in (x, y))
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(both >= MIN_SIMILARITY * (len(x) + len(y) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
-def _similar_contents(paragraphs: DataFrame) -> DataFrame:
-    """``(node, component)`` of the different paragraph texts that resemble each other."""
-    banded = paragraphs.where("bands IS NOT NULL").select("content", F.explode("bands").alias("band"))
-    mixed = stored(banded.groupBy("band").agg(F.min("content").alias("leader"), F.max("content").alias("other"))
-                   .where("leader <> other").drop("other"), "bands")
-    pairs = stored(banded.join(mixed, "band").where("content <> leader")
-                   .select(F.col("leader").alias("a"), F.col("content").alias("b")).distinct(), "candidates")
-    near = pairs.select(F.col("a").alias("content")).union(pairs.select("b"))
-    sets = stored(rows_with_keys(paragraphs.where("bands IS NOT NULL").select("content", "shingles"), near, "content")
-                  .groupBy("content").agg(F.max("shingles").alias("shingles")), "shingles")
-    return components(pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("x")), "a")
-                      .join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("y")), "b")
-                      .mapInArrow(_similar, "a long, b long"))
 
 
 def word_runs(value: np.ndarray, doublings: int) -> np.ndarray:
@@ -146,19 +50,30 @@ def word_runs(value: np.ndarray, doublings: int) -> np.ndarray:
     return value
 
 
-def _anchors(batches):
+def smallest_runs(text: np.ndarray, value: np.ndarray, doublings: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of the smallest run in every paragraph; ``text`` numbers the words' texts."""
+    run = word_runs(value, doublings) if len(value) >= 1 << doublings else value[:0]
+    inside = np.flatnonzero(text[:len(run)] == text[len(text) - len(run):])
+    run = run[inside]
+    if len(run) > choices:
+        least = np.lib.stride_tricks.sliding_window_view(run, choices).argmin(axis=1)
+        chosen = np.unique(least + np.arange(len(least)))
+        inside, run = inside[chosen], run[chosen]
+    return inside, run
+
+
+def _bands(batches):
     for batch in batches:
         for texts in slices(batch.column("text")):
             found = words(texts)
-            run = word_runs(found.hash, ANCHOR_DOUBLINGS)
-            inside = np.flatnonzero(found.text[:len(run)] == found.text[len(found.text) - len(run):])
-            run, text = run[inside], found.text[inside]
-            if len(run) > ANCHOR_CHOICES:
-                least = np.lib.stride_tricks.sliding_window_view(run, ANCHOR_CHOICES).argmin(axis=1)
-                chosen = np.unique(least + np.arange(len(least)))
-                run, text = run[chosen], text[chosen]
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(text + texts.first)), pa.array(run.view(np.int64))],
-                                             ["id", "anchor"])
+            first = np.searchsorted(found.text, np.arange(len(texts)))
+            for kind, (doublings, choices) in enumerate(BANDS):
+                at, run = smallest_runs(found.text, found.hash, doublings, choices)
+                text = found.text[at]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(text + texts.first)), pa.array((at - first[text]).astype(np.int32)),
+                     pa.array(mix(run + np.uint64(kind)).view(np.int64)), pa.array(np.full(len(at), kind == 0))],
+                    ["id", "word", "band", "short"])
 
 
 def _word_arrays(batches):
@@ -227,60 +142,77 @@ def _aligned(batches):
         for own, first, x, y, begins in zip(*(batch.column(c) for c in ("id", "first", "x", "y", "begins"))):
             x, y = (np.frombuffer(v.as_py(), np.uint32) for v in (x, y))
             begins = np.frombuffer(begins.as_py(), np.int32)
-            rows += [(own.as_py(), a, b, int(begins[a]), int(begins[b]), [first.as_py()]) for a, b in similar_passages(x, y)]
+            rows += [(own.as_py(), a, b, int(begins[a]), int(begins[b]), first.as_py()) for a, b in similar_passages(x, y)]
         columns = list(zip(*rows)) or [[]] * 6
-        yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.list_(pa.int64()))],
-                                         ["id", "word", "last_word", "begin", "finish", "firsts"])
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "word", "last_word", "begin", "finish", "first"])
+
+
+def _firsts(bands: DataFrame) -> DataFrame:
+    """``(band, first, n)`` of the bands that several documents have; ``n`` counts rows."""
+    return (bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
+            .where("first < last").drop("last"))
+
+
+def _pairs(bands: DataFrame, firsts: DataFrame) -> DataFrame:
+    return bands.join(firsts, "band").where("id <> first").select("id", "first").distinct()
+
+
+def _close_bands(bands: DataFrame) -> DataFrame:
+    """A band for each two bands of a document that are close to each other."""
+    after = Window.partitionBy("id").orderBy("word", "band")
+    later = F.array(*[F.struct(F.lead("word", k).over(after).alias("word"), F.lead("band", k).over(after).alias("band")) for k in range(1, PAIRS + 1)])
+    return (bands.withColumn("later", later).select("id", F.col("word").alias("at"), F.col("band").alias("one"), F.inline("later"))
+            .where(F.col("word") - F.col("at") <= PAIR_WORDS).select("id", F.xxhash64("one", "band").alias("band")))
 
 
-def _edited_passages(texts: DataFrame) -> DataFrame:
-    """Passages that resemble one of the first document with the same anchor."""
-    anchors = stored(texts.mapInArrow(_anchors, "id long, anchor long"), "anchors")
-    shared = stored(anchors.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-                    .where("first < last").drop("last"), "shared")
-    pairs = stored(anchors.join(shared, "anchor").where("id <> first").select("id", "first").distinct(), "candidates")
+def _align(texts: DataFrame, pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Passages of ``id`` that ``first`` has as well, for each of ``pairs(id, first)``."""
     near = pairs.select("id").union(pairs.select("first"))
-    arrays = stored(rows_with_keys(texts, near, "id").mapInArrow(_word_arrays, "id long, hashes binary, begins binary"), "words")
-    return (pairs.join(arrays.withColumnRenamed("hashes", "x"), "id")
-            .join(arrays.select(F.col("id").alias("first"), F.col("hashes").alias("y")), "first")
-            .mapInArrow(_aligned, "id long, word long, last_word long, begin long, finish long, firsts array<long>"))
+    arrays = scratch.keep(rows_with_keys(texts, near, "id").mapInArrow(_word_arrays, "id long, hashes binary, begins binary"), "words")
+    found = scratch.keep(pairs.join(arrays.withColumnRenamed("hashes", "x"), "id")
+                         .join(arrays.select(F.col("id").alias("first"), F.col("hashes").alias("y")), "first")
+                         .mapInArrow(_aligned, "id long, word long, last_word long, begin long, finish long, first long"), "aligned")
+    scratch.drop(arrays)
+    return found
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of ``docs`` that an earlier document, by id, has as well.
 
-    One row for each passage: ``doc_id``, ``begin`` and ``length`` in characters, ``n_words`` and
-    ``first_doc_ids``, the earlier documents that it was found in. Repeats within one document are not
-    reported. Null and empty texts have no passages; rows without an id are left out.
+    One row for each passage: ``doc_id``, ``begin`` and ``length`` in characters, ``n_words``,
+    ``first_doc_ids``, the earlier documents that it was found in, and ``cluster_id``, the first of all
+    documents linked by passages. Repeats within one document are not reported. Null and empty
+    texts have no passages; rows without an id are left out. Ids are expected once each.
     """
+    scratch = Scratch(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    paragraphs = stored(texts.mapInArrow(_paragraphs, _COLUMNS), "paragraphs")
-    alike = _similar_contents(paragraphs)
-    placed = paragraphs.select("id", "number", "word", "begin", "finish", "n_words", "content")
-    clusters = alike.select(F.col("node").alias("content"), "component")
-    first = stored(placed.select("id", "content").groupBy("content").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-                   .join(clusters, "content", "left"), "contents")
-    keepers = (first.where("component IS NOT NULL").groupBy("component")
-               .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-               .join(clusters, "component").select("content", "first", "last"))
-    repeats = stored(first.where("component IS NULL").select("content", "first", "last").unionByName(keepers)
-                     .where("first < last").drop("last"), "repeats")
-    copies = placed.join(repeats, "content").where("id <> first").drop("content").distinct()
-    by_text = Window.partitionBy("id").orderBy("number")
-    runs = copies.withColumn("run", F.col("number") - F.dense_rank().over(by_text))
-    equal = (runs.groupBy("id", "run")
-             .agg(F.min("word").alias("word"), F.max(F.col("word") + F.col("n_words")).alias("last_word"), F.min("begin").alias("begin"),
-                  F.max("finish").alias("finish"), F.collect_set("first").alias("firsts"))
-             .where(F.col("last_word") - F.col("word") >= MIN_RUN_WORDS).drop("run"))
-    # Passages found both ways, or in several documents, overlap: they become one.
+    bands = texts.mapInArrow(_bands, "id long, word int, band long, short boolean")
+    firsts = scratch.keep(_firsts(bands), "firsts")
+    # The texts are read again, which costs less than keeping a band for every few words of the corpus.
+    shared = scratch.keep(rows_with_keys(bands, firsts, "band").join(firsts, "band"), "shared")
+    pairs = scratch.keep(shared.where("id <> first").select("id", "first").distinct(), "pairs")
+    passages = _align(texts, pairs, scratch)
+
+    part = lambda word: F.floor(F.col(word) / PAIR_WORDS)
+    covered = passages.select(F.col("id").alias("in_id"), "word", "last_word", F.explode(F.sequence(part("word"), part("last_word"))).alias("part"))
+    open_bands = shared.where("short AND n > 2").select("id", F.col("word").alias("at"), "band").join(
+        covered, (F.col("id") == F.col("in_id")) & (part("at") == F.col("part")) & F.col("at").between(F.col("word"), F.col("last_word") - 1),
+        "left_anti").withColumnRenamed("at", "word")
+    close = scratch.keep(_close_bands(open_bands), "close-bands")
+    more = scratch.keep(_pairs(close, _firsts(close)).join(pairs, ["id", "first"], "left_anti"), "pairs")
+    scratch.drop(shared, close, firsts)
+    passages = scratch.keep(passages.union(_align(texts, more, scratch)), "passages")
+    clusters = components(passages.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
+
+    # Passages found in several documents overlap: they become one.
     in_order = Window.partitionBy("id").orderBy("word", "last_word")
     before = F.max("last_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (equal.unionByName(_edited_passages(texts)).withColumn("opens", F.coalesce(F.col("word") > before, F.lit(True)).cast("int"))
+    return (passages.withColumn("opens", F.coalesce(F.col("word") > before, F.lit(True)).cast("int"))
             .withColumn("passage", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).groupBy("id", "passage")
             .agg(F.min("begin").alias("begin"), (F.max("finish") - F.min("begin")).alias("length"),
-                 (F.max("last_word") - F.min("word")).alias("n_words"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("firsts")))).alias("first_doc_ids"))
-            .select(F.col("id").alias(id_col), "begin", "length", "n_words", "first_doc_ids"))
+                 (F.max("last_word") - F.min("word")).alias("n_words"), F.array_sort(F.collect_set("first")).alias("first_doc_ids"))
+            .join(clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster_id")), "id", "left")
+            .select(F.col("id").alias(id_col), "begin", "length", "n_words", "first_doc_ids", "cluster_id"))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
