@@ -1,12 +1,8 @@
 """Passages that repeat across documents, by MinHash banding of overlapping paragraphs.
 
-Copied passages rarely sit on line breaks, so every few dozen words in a row count as a
-paragraph. Its band is the smallest hash among its runs of words:
-
-- the runs of 32 words in a paragraph of 50. Passages of 50 equal words share this band;
-- the runs of 16 words in a paragraph of 24. Passages of 50 words with edits that leave them
-  a similarity of 0.8 have 24 equal words in a row, and so share this one.
-
+Copied passages rarely sit on line breaks, so every 24 words in a row count as a paragraph. Its
+band is the smallest hash among its runs of 16 words. Passages of 50 words have at least 24
+equal words in a row, even with edits that leave them a similarity of 0.8, and so share a band.
 Neighbouring paragraphs mostly have the same smallest run, so a text has a band for every five
 words or so. Texts that collide are aligned word by word. What lies between equal stretches belongs to
 the passage if the whole of it, 50 words or more, has an exact Jaccard similarity of 0.8 in
@@ -34,8 +30,9 @@ from climatlas.sources.tables import read_table
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 MIN_PASSAGE_WORDS = 50
-#: Doublings of a run's length (16 and 32 words), and runs in a paragraph.
-BANDS = [(4, 9), (5, 19)]
+#: Doublings of a run's length (16 words), and runs in a paragraph.
+RUN_DOUBLINGS = 4
+PARAGRAPH_RUNS = 9
 #: Bands within so many words of each other make a pair.
 PAIR_WORDS = 64
 PAIRS = 12
@@ -50,45 +47,37 @@ def word_runs(value: np.ndarray, doublings: int) -> np.ndarray:
     return value
 
 
-def smallest_runs(text: np.ndarray, value: np.ndarray, doublings: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of the smallest run in every paragraph; ``text`` numbers the words' texts."""
-    run = word_runs(value, doublings) if len(value) >= 1 << doublings else value[:0]
-    inside = np.flatnonzero(text[:len(run)] == text[len(text) - len(run):])
-    run = run[inside]
-    if len(run) > choices:
-        least = np.lib.stride_tricks.sliding_window_view(run, choices).argmin(axis=1)
-        chosen = np.unique(least + np.arange(len(least)))
-        inside, run = inside[chosen], run[chosen]
-    return inside, run
-
-
 def _bands(batches):
+    """The smallest run of every paragraph: text, place of its first word, and hash."""
     for batch in batches:
         for texts in slices(batch.column("text")):
             found = words(texts)
-            first = np.searchsorted(found.text, np.arange(len(texts)))
-            for kind, (doublings, choices) in enumerate(BANDS):
-                at, run = smallest_runs(found.text, found.hash, doublings, choices)
-                text = found.text[at]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(text + texts.first)), pa.array((at - first[text]).astype(np.int32)),
-                     pa.array(mix(run + np.uint64(kind)).view(np.int64)), pa.array(np.full(len(at), kind == 0))],
-                    ["id", "word", "band", "short"])
+            run = word_runs(found.hash, RUN_DOUBLINGS) if len(found.hash) >= 1 << RUN_DOUBLINGS else found.hash[:0]
+            inside = np.flatnonzero(found.text[:len(run)] == found.text[len(found.text) - len(run):])
+            run = run[inside]
+            if len(run) > PARAGRAPH_RUNS:
+                least = np.lib.stride_tricks.sliding_window_view(run, PARAGRAPH_RUNS).argmin(axis=1)
+                chosen = np.unique(least + np.arange(len(least)))
+                inside, run = inside[chosen], run[chosen]
+            text = found.text[inside]
+            word = inside - np.searchsorted(found.text, np.arange(len(texts)))[text]
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(text + texts.first)), pa.array(word.astype(np.int32)),
+                                              pa.array(run.view(np.int64))], ["id", "word", "band"])
 
 
 def _word_arrays(batches):
-    """Per text the hashes of its words, and the characters at which they begin and the text ends."""
+    """Per text a short hash of each word, and the characters at which the words begin and the text ends."""
     for batch in batches:
         hashes, begins = [], []
         for texts in slices(batch.column("text")):
             found = words(texts)
             chars = np.cumsum(np.r_[0, texts.starts_char()])
             limits = np.searchsorted(found.text, np.arange(len(texts) + 1))
-            small = (found.hash >> np.uint64(32)).astype(np.uint32)
+            small = (found.hash >> np.uint64(48)).astype(np.uint16)  # five in a row tell shingles apart
             for i, (a, b) in enumerate(zip(limits[:-1], limits[1:])):
                 hashes.append(small[a:b].tobytes())
-                begins.append((chars[np.r_[found.start[a:b], texts.offsets[i + 1]]] - chars[texts.offsets[i]]).astype(np.int32).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(hashes, pa.binary()), pa.array(begins, pa.binary())],
+                begins.append((chars[np.r_[found.start[a:b], texts.offsets[i + 1]]] - chars[texts.offsets[i]]).astype(np.int32))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(hashes, pa.binary()), pa.array(begins, pa.list_(pa.int32()))],
                                          ["id", "hashes", "begins"])
 
 
@@ -139,12 +128,10 @@ def similar_passages(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]
 def _aligned(batches):
     for batch in batches:
         rows = []
-        for own, first, x, y, begins in zip(*(batch.column(c) for c in ("id", "first", "x", "y", "begins"))):
-            x, y = (np.frombuffer(v.as_py(), np.uint32) for v in (x, y))
-            begins = np.frombuffer(begins.as_py(), np.int32)
-            rows += [(own.as_py(), a, b, int(begins[a]), int(begins[b]), first.as_py()) for a, b in similar_passages(x, y)]
-        columns = list(zip(*rows)) or [[]] * 6
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "word", "last_word", "begin", "finish", "first"])
+        for own, first, x, y in zip(*(batch.column(c) for c in ("id", "first", "x", "y"))):
+            x, y = (np.frombuffer(v.as_py(), np.uint16) for v in (x, y))
+            rows += [(own.as_py(), a, b, first.as_py()) for a, b in similar_passages(x, y)]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows)) or [[]] * 4], ["id", "word", "last_word", "first"])
 
 
 def _firsts(bands: DataFrame) -> DataFrame:
@@ -168,12 +155,15 @@ def _close_bands(bands: DataFrame) -> DataFrame:
 def _align(texts: DataFrame, pairs: DataFrame, scratch: Scratch) -> DataFrame:
     """Passages of ``id`` that ``first`` has as well, for each of ``pairs(id, first)``."""
     near = pairs.select("id").union(pairs.select("first"))
-    arrays = scratch.keep(rows_with_keys(texts, near, "id").mapInArrow(_word_arrays, "id long, hashes binary, begins binary"), "words")
-    found = scratch.keep(pairs.join(arrays.withColumnRenamed("hashes", "x"), "id")
-                         .join(arrays.select(F.col("id").alias("first"), F.col("hashes").alias("y")), "first")
-                         .mapInArrow(_aligned, "id long, word long, last_word long, begin long, finish long, first long"), "aligned")
+    arrays = scratch.keep(rows_with_keys(texts, near, "id").mapInArrow(_word_arrays, "id long, hashes binary, begins array<int>"), "words")
+    found = (pairs.join(arrays.select("id", F.col("hashes").alias("x")), "id")
+             .join(arrays.select(F.col("id").alias("first"), F.col("hashes").alias("y")), "first")
+             .mapInArrow(_aligned, "id long, word long, last_word long, first long"))
+    at = lambda word: F.get("begins", F.col(word).cast("int")).cast("long")
+    placed = scratch.keep(found.join(arrays.select("id", "begins"), "id")
+                          .select("id", "word", "last_word", at("word").alias("begin"), at("last_word").alias("finish"), "first"), "aligned")
     scratch.drop(arrays)
-    return found
+    return placed
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,7 +176,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     scratch = Scratch(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    bands = texts.mapInArrow(_bands, "id long, word int, band long, short boolean")
+    bands = texts.mapInArrow(_bands, "id long, word int, band long")
     firsts = scratch.keep(_firsts(bands), "firsts")
     # The texts are read again, which costs less than keeping a band for every few words of the corpus.
     shared = scratch.keep(rows_with_keys(bands, firsts, "band").join(firsts, "band"), "shared")
@@ -195,7 +185,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     part = lambda word: F.floor(F.col(word) / PAIR_WORDS)
     covered = passages.select(F.col("id").alias("in_id"), "word", "last_word", F.explode(F.sequence(part("word"), part("last_word"))).alias("part"))
-    open_bands = shared.where("short AND n > 2").select("id", F.col("word").alias("at"), "band").join(
+    open_bands = shared.where("n > 2").select("id", F.col("word").alias("at"), "band").join(
         covered, (F.col("id") == F.col("in_id")) & (part("at") == F.col("part")) & F.col("at").between(F.col("word"), F.col("last_word") - 1),
         "left_anti").withColumnRenamed("at", "word")
     close = scratch.keep(_close_bands(open_bands), "close-bands")
