@@ -10,9 +10,9 @@ Documents that agree in all five coordinates of one of 24 bands become candidate
 similarity of 0.8 a pair is missed once in 14,000 times. Candidates are linked if the exact
 Jaccard similarity of their shingle sets is at least 0.8.
 
-A group that shares a band is not paired up at once. Its members first meet three leaders, those
-with the smallest and largest id and one in between, which joins most groups into one class. Groups
-that still hold several classes get more and more fresh leaders, each compared with the members
+A group that shares a band is not paired up at once. Its members first meet one leader, the member
+with the most neighbours in all its bands. Where copies were edited one by one, that is a text close to
+the original, which resembles them more than they do each other. Groups that still hold several classes get more and more fresh leaders, each compared with the members
 of other classes, until one class is left or every member has led.
 """
 
@@ -27,19 +27,17 @@ from pyspark.sql import functions as F
 
 from climatlas.llm.components import components
 from climatlas.llm.key_filter import rows_with_keys
-from climatlas.llm.storage import stored
+from climatlas.llm.storage import Scratch, stored
 from climatlas.llm.text import by_text, mix, shingles, slices, words
 from climatlas.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
-FIRST_LEADERS = 3
 MORE_LEADERS = 8
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 _LOW = np.uint64((1 << 40) - 1)
-_BETWEEN = 0x2A5C9E3671D4B38F
 
 
 def _shingle_sets(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,26 +134,25 @@ def _ordered(a: str, b: str) -> list[Column]:
 
 def linked_documents(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """``(node, component)`` of the documents of ``sketches(id, bands)`` that have a link."""
+    scratch = Scratch(texts.sparkSession)
     banded = sketches.select("id", F.explode("bands").alias("band"))
-    # Flipping some bits of the ids gives them another order; flipping them again gives the id.
-    flipped = F.col("id").bitwiseXOR(F.lit(_BETWEEN))
-    leaders = stored(banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min(flipped).alias("id"),
-                                                F.count("*").alias("n"))
-                     .where("low < high")
-                     .select("band", "n", F.array_distinct(F.array("low", "high", flipped)).alias("leaders")), "leaders")
-    pairs = stored(banded.join(leaders, "band").select("id", F.explode("leaders").alias("leader"))
-                   .where("id <> leader").select(*_ordered("id", "leader")).distinct(), "candidates")
+    sizes = scratch.keep(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "bands")
+    shared = scratch.keep(rows_with_keys(banded, sizes, "band").join(sizes, "band"), "shared")
+    central = F.max_by("id", F.struct("weight", -F.col("id"))).alias("leader")
+    leaders = shared.join(shared.groupBy("id").agg(F.sum("n").alias("weight")), "id").groupBy("band").agg(central)
+    pairs = scratch.keep(shared.join(leaders, "band").where("id <> leader").select(*_ordered("id", "leader")).distinct(), "candidates")
     near = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
-    sets = stored(rows_with_keys(texts, near, "id").mapInArrow(_shingle_bytes, "id long, shingles binary"), "shingles")
+    sets = scratch.keep(rows_with_keys(texts, near, "id").mapInArrow(_shingle_bytes, "id long, shingles binary"), "shingles")
     classes = components(_similar_pairs(pairs, sets))
-    members = stored(banded.join(leaders.where(F.col("n") > FIRST_LEADERS).select("band", "n"), "band"), "members")
-    led, limit = 0, FIRST_LEADERS * MORE_LEADERS
+    members = shared.where("n > 2")
+    led, limit = 0, MORE_LEADERS
     while True:
         placed = (members.join(classes, members.id == classes.node, "left")
                   .select("band", "n", "id", F.coalesce("component", "id").alias("class")))
         mixed = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        members = stored(placed.join(mixed.select("band"), "band"), "unsettled")
+        members = scratch.keep(placed.join(mixed.select("band"), "band"), "unsettled")
         if members.isEmpty():
+            scratch.drop(sizes, shared, pairs, sets, members)
             return classes
         # A member leads once: in the round that its place in the group, by a hash, falls to.
         place = F.pmod(F.xxhash64("id"), F.col("n"))
