@@ -123,14 +123,15 @@ def load_county_annual(spark: SparkSession, data_dir: str, variable: str | None
 def store_states(grid: DataFrame, features: DataFrame) -> DataFrame:
     """``(store, model, scenario, variable, state)`` of every valid store.
 
-    ``state`` changes whenever the store's county means may: with rows that landed since,
-    with another store under the same key, and with any change of the outlines.
+    ``state`` changes whenever the store's county means may: with rows that landed since or
+    changed in place, with another store under the same key, and with any change of the outlines.
     """
     outlines = features.agg(F.count("*"), F.sum(F.pmod(F.xxhash64(F.to_json(F.struct("*"))), F.lit(1 << 40)))).first()
     rows = (grid.where(store_name_is_valid("store")).groupBy("store")
-            .agg(F.count("*").alias("n_rows"), F.max("loaded_at").alias("latest")))
+            .agg(F.count("*").alias("n_rows"), F.max("loaded_at").alias("latest"),
+                 F.sum(F.pmod(F.xxhash64("time", "lat", "lon", "value"), F.lit(1 << 24))).alias("content")))
     return with_store_keys(rows).select("store", *COUNTY_ANNUAL_KEYS, F.concat_ws(
-        " ", "store", "n_rows", F.unix_micros("latest"), *[F.lit(x) for x in outlines]).alias("state"))
+        " ", "store", "n_rows", F.unix_micros("latest"), "content", *[F.lit(x) for x in outlines]).alias("state"))
 
 
 def run_county_annual_build(spark: SparkSession, grid: DataFrame, features: DataFrame,

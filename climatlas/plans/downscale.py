@@ -53,11 +53,12 @@ def downscale(coarse: DataFrame, observed: DataFrame) -> DataFrame:
     """``(store, time, lat, lon, value)`` on the cells of ``observed`` for every row of ``coarse``.
 
     Exact repeats count once. The value is NULL where the coarse one is missing or the cell was
-    never observed. A model without historical values borrows the other models' mean.
+    never observed; one observed outside the reference years only is shifted to what was seen then.
+    A model without historical values borrows the other models' mean.
     """
     # Clustered by cell, repeats and means need no further shuffle.
     climate = (observed.select("time", "lat", "lon", "tas").repartition("lat", "lon").distinct()
-               .groupBy("lat", "lon").agg(F.avg(F.when(_in_reference(), _known("tas"))).alias("observed")))
+               .groupBy("lat", "lon").agg(F.coalesce(F.avg(F.when(_in_reference(), _known("tas"))), F.avg(_known("tas"))).alias("observed")))
     rows = with_store_keys(coarse.select("store", "time", "lat", "lon", "value").repartition("store", "lat", "lon").distinct()
                            .withColumn("value", _known("value")))
     history = (rows.where((F.col("scenario") == "hist") & _in_reference())

@@ -56,13 +56,20 @@ def with_store_keys(df: DataFrame) -> DataFrame:
                      part(3).alias("grid"))
 
 
+def rows_of_stores(grid: DataFrame, stores: DataFrame) -> DataFrame:
+    """Rows of the named ``stores``; Parquet can skip row groups by a list of names, while it is short."""
+    names = [r["store"] for r in stores.select("store").limit(MAX_LOOKUP_ROWS + 1).collect()]
+    if len(names) <= MAX_LOOKUP_ROWS:
+        return grid.where(F.col("store").isin(sorted(names)))
+    return grid.join(stores.select("store"), "store", "left_semi")
+
+
 def valid_rows(spark: SparkSession, grid: DataFrame) -> DataFrame:
-    """Rows of valid stores, only the columns the atlas uses (repeats not yet removed)."""
-    rows = grid.where(store_name_is_valid("store"))
-    names = [r["store"] for r in rows.select("store").distinct().limit(MAX_LOOKUP_ROWS + 1).collect()]
-    if len(names) <= MAX_LOOKUP_ROWS:  # the same rows, but Parquet can skip row groups by a list
-        rows = rows.where(F.col("store").isin(sorted(names)))
-    return rows.select(*LANDED)
+    """Rows of valid stores, only the columns the atlas uses (repeats not yet removed).
+
+    Each name is checked once, not in every row.
+    """
+    return rows_of_stores(grid, store_catalog(grid).where("valid")).select(*LANDED)
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
@@ -122,6 +129,17 @@ def cell_annual_means(clean: DataFrame) -> DataFrame:
         F.avg("value").alias("value")).select(*CELL_ANNUAL_COLUMNS)
 
 
+def write_bucketed_grid(clean: DataFrame, path: str, table: str, buckets: int) -> DataFrame:
+    """Store the clean grid as ``table`` in buckets of whole cells, and return it.
+
+    All rows of a store's cell lie in one bucket, in the order of cells. Means over a cell's
+    days, and any later ones with other units or years, then need no shuffle of daily rows.
+    """
+    cell = [*STORE_KEYS, "lat", "lon"]
+    clean.write.option("path", path).bucketBy(buckets, *cell).sortBy(*cell).saveAsTable(table)
+    return clean.sparkSession.table(table)
+
+
 def write_clean_grid(clean: DataFrame, path: str) -> None:
     """Store the clean grid as Parquet partitioned by variable and scenario."""
     write_partitioned(clean, path, ["variable", "scenario"], rebalance=True)
@@ -137,7 +155,7 @@ def scan_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_store_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores whose names do not carry the expected keys, with their distinct row counts."""
     grid = read_table(spark, data_dir, "grid_daily")
-    return (grid.where(~store_name_is_valid("store")).distinct()
+    return (rows_of_stores(grid, store_catalog(grid).where("NOT valid")).distinct()
             .groupBy("store").agg(F.count(F.lit(1)).alias("n_rows"))
             .select("store", F.lit("bad name").alias("reason"), "n_rows"))
 
@@ -184,8 +202,7 @@ def store_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
                       year_of_time("last_time").alias("last_year"))
 
 
-def _epoch_seconds(ts: Column) -> Column:
-    return F.unix_seconds(ts)
+DAY_MICROS = 86_400_000_000
 
 
 def landing_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,10 +228,8 @@ def landing_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.min("first_landing").over(later).alias("later_years_first"))
     rows = counts.join(landings, ["store", "loaded_at"]).join(years, ["store", "year"])
     late = F.coalesce(F.col("prior_max_year") > F.col("year"), F.lit(False))
-    lag = F.floor((_epoch_seconds(F.col("loaded_at"))
-                   - _epoch_seconds(F.col("later_years_first"))) / 86400).cast("int")
-    landing_date = F.date_from_unix_date(
-        F.floor(_epoch_seconds(F.col("loaded_at")) / 86400).cast("int"))
+    lag = F.floor((F.unix_micros("loaded_at") - F.unix_micros("later_years_first")) / DAY_MICROS).cast("int")
+    landing_date = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / DAY_MICROS).cast("int"))
     return (rows.groupBy("store", landing_date.alias("landing_date"))
             .agg(F.sum("n").alias("n_rows"),
                  F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("n_late"),
