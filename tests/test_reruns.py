@@ -87,3 +87,12 @@ def test_unchanged_stores_are_not_built_again(spark, grids, tmp_path):
     assert files() == first
     grid = everything
     assert files()["A"] != first["A"]
+
+
+def test_rows_changed_in_place_are_built_again(spark, tmp_path):
+    """The same number of rows and the same landing time, but another value."""
+    features = spark.createDataFrame([feature(1, "48001", "All", "Polygon", [box(0, 0, 4, 4)])], FEATURE_SCHEMA)
+    for value in (280.0, 290.0):
+        grid = spark.createDataFrame(grid_rows("tas/A_hist_r1_g", ["2000-01-01"], lambda t, r, c: value), GRID_SCHEMA)
+        table = run_county_annual_build(spark, grid, features, str(tmp_path / "build"))
+        assert [r.value for r in read_county_annual(spark, table).collect()] == [value]
