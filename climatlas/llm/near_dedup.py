@@ -12,8 +12,14 @@ Jaccard similarity of their shingle sets is at least 0.8.
 
 A group that shares a band is not paired up at once. Its members first meet one leader, the member
 with the most neighbours in all its bands. Where copies were edited one by one, that is a text close to
-the original, which resembles them more than they do each other. Groups that still hold several classes get more and more fresh leaders, each compared with the members
-of other classes, until one class is left or every member has led.
+the original, which resembles them more than they do each other. Groups that still hold several
+classes get more and more fresh leaders, each compared with the members of other classes, until
+one class is left or every member has led.
+
+Most of these comparisons are settled by counting. Let a text differ from its group's first
+leader in ``apart`` shingles, ``own`` of which no other open text has. Two texts then differ from
+each other in all their own shingles, and at least in as many further ones as their other
+differences differ in number. Pairs that exceed what a similarity of 0.8 allows are never made.
 """
 
 from __future__ import annotations
@@ -35,6 +41,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 MORE_LEADERS = 8
+#: Similar sets differ in at most this share of the sum of their sizes.
+MAX_APART = (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 _LOW = np.uint64((1 << 40) - 1)
@@ -111,21 +119,40 @@ def _shingle_bytes(batches):
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
 
 
-def _similar(batches):
+def _open_shingles(batches):
     for batch in batches:
-        keep = []
+        for texts in slices(batch.column("text")):
+            text, element, _ = _shingle_sets(texts)
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(text + texts.first)), pa.array(element.view(np.int64))],
+                                             ["id", "shingle"])
+
+
+def _compared(batches):
+    for batch in batches:
+        apart, similar = [], []
         for x, y in zip(batch.column("x"), batch.column("y")):
             x, y = (np.frombuffer(v.as_py(), np.uint32) for v in (x, y))
             both = len(np.intersect1d(x, y))
-            keep.append(both >= MIN_SIMILARITY * (len(x) + len(y) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep))
+            apart.append(len(x) + len(y) - 2 * both)
+            similar.append(both >= MIN_SIMILARITY * (len(x) + len(y) - both))
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(apart, pa.int64()), pa.array(similar, pa.bool_())],
+                                         ["a", "b", "apart", "similar"])
 
 
-def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose shingle sets are similar enough."""
+def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs(a, b)`` with the number of shingles that only one has, and whether they are similar enough."""
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-            .mapInArrow(_similar, "a long, b long"))
+            .mapInArrow(_compared, "a long, b long, apart long, similar boolean"))
+
+
+def _own_shingles(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(id, size, own)``: distinct shingles of each of ``ids``, and those that none of the others has."""
+    found = rows_with_keys(texts, ids, "id").join(ids, "id").mapInArrow(_open_shingles, "id long, shingle long")
+    single = (found.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
+              .groupBy("id").agg(F.count("*").alias("own")))
+    sizes = found.groupBy("id").agg(F.count("*").alias("size"))
+    return sizes.join(single, "id", "left").select("id", "size", F.coalesce("own", F.lit(0)).alias("own"))
 
 
 def _ordered(a: str, b: str) -> list[Column]:
@@ -143,28 +170,55 @@ def linked_documents(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = scratch.keep(shared.join(leaders, "band").where("id <> leader").select(*_ordered("id", "leader")).distinct(), "candidates")
     near = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
     sets = scratch.keep(rows_with_keys(texts, near, "id").mapInArrow(_shingle_bytes, "id long, shingles binary"), "shingles")
-    classes = components(_similar_pairs(pairs, sets))
-    members = shared.where("n > 2")
+    compared = scratch.keep(_compare(pairs, sets), "compared")
+    classes = components(compared.where("similar"))
+    members = _open_members(shared.where("n > 2").join(leaders, "band").where("id <> leader"), compared, classes, texts, scratch)
     led, limit = 0, MORE_LEADERS
     while True:
-        placed = (members.join(classes, members.id == classes.node, "left")
-                  .select("band", "n", "id", F.coalesce("component", "id").alias("class")))
-        mixed = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        members = scratch.keep(placed.join(mixed.select("band"), "band"), "unsettled")
+        members = scratch.keep(_unsettled(members, classes), "unsettled")
         if members.isEmpty():
-            scratch.drop(sizes, shared, pairs, sets, members)
+            scratch.drop(sizes, shared, pairs, sets, compared, members)
             return classes
         # A member leads once: in the round that its place in the group, by a hash, falls to.
         place = F.pmod(F.xxhash64("id"), F.col("n"))
-        fresh = members.where((place >= led) & (place < limit)).select("band", F.col("id").alias("leader"), F.col("class").alias("own"))
-        pairs = stored(members.join(fresh, "band").where("class <> own").select(*_ordered("id", "leader")).distinct(), "candidates")
-        found = stored(_similar_pairs(pairs, sets), "similar")
+        fresh = members.where((place >= led) & (place < limit)).select(
+            "band", F.col("id").alias("leader"), F.col("class").alias("own_class"), F.col("far").alias("own_far"), F.col("near").alias("own_near"))
+        pairs = stored(members.join(fresh, "band").where("class <> own_class AND far + own_near <= 0 AND near + own_far <= 0")
+                       .select(*_ordered("id", "leader")).distinct(), "candidates")
+        found = stored(_compare(pairs, sets).where("similar"), "similar")
         if not found.isEmpty():
-            classes = components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found))
-        members = members.where(F.col("n") > limit).select("band", "n", "id")
+            classes = components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found.select("a", "b")))
+        members = members.where(F.col("n") > limit).drop("class")
         led, limit = limit, limit * MORE_LEADERS
 
 
+def _with_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
+    return (members.join(classes, members.id == classes.node, "left")
+            .select(*members.columns, F.coalesce("component", "id").alias("class")))
+
+
+def _open_members(members: DataFrame, compared: DataFrame, classes: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Members of groups with several classes, with bounds on how much they differ from others.
+
+    Two members can only be similar if ``far`` of each and ``near`` of the other add up to 0 or less.
+    """
+    placed = _with_classes(members, classes)
+    mixed = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    found = scratch.keep(placed.join(mixed.select("band"), "band").select("band", "n", "id", *_ordered("id", "leader")), "open")
+    counts = scratch.keep(_own_shingles(texts, found.select("a").union(found.select("b")).distinct().withColumnRenamed("a", "id")), "own")
+    room = MAX_APART * F.col("size") + 1e-6
+    return (found.join(compared, ["a", "b"]).join(counts, "id")
+            .select("band", "n", "id", (F.col("apart") - room).alias("far"), (2 * F.col("own") - F.col("apart") - room).alias("near")))
+
+
+def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members that may still be similar to one of another class in their group."""
+    placed = _with_classes(members, classes)
+    groups = (placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min("near").alias("nearest"))
+              .where("low < high"))
+    return placed.join(groups, "band").where("far + nearest <= 0").select(placed.columns)
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, class_id, copy_of)`` for every row of ``docs``.
 
