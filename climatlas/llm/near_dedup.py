@@ -19,7 +19,10 @@ one class is left or every member has led.
 Most of these comparisons are settled by counting. Let a text differ from its group's first
 leader in ``apart`` shingles, ``own`` of which no other open text has. Two texts then differ from
 each other in all their own shingles, and at least in as many further ones as their other
-differences differ in number. Pairs that exceed what a similarity of 0.8 allows are never made.
+differences differ in number. A bitmap of 1,024 bits, in which each shingle flips one, gives a second
+bound: two texts differ in at least as many shingles as their bitmaps in bits. Pairs that exceed what
+a similarity of 0.8 allows are never made. Both bounds are exact, so no link is lost; texts of several
+thousand words pass the second one more often and are then compared in full.
 """
 
 from __future__ import annotations
@@ -41,6 +44,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 MORE_LEADERS = 8
+#: Words of 64 bits in the bitmap of a text's shingles.
+MARK_WORDS = 16
 #: Similar sets differ in at most this share of the sum of their sizes.
 MAX_APART = (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)
 
@@ -147,12 +152,14 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _own_shingles(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """``(id, size, own)``: distinct shingles of each of ``ids``, and those that none of the others has."""
+    """``(id, size, own, marks)``: distinct shingles of each of ``ids``, those that none of the others has, and the bitmap."""
     found = rows_with_keys(texts, ids, "id").join(ids, "id").mapInArrow(_open_shingles, "id long, shingle long")
     single = (found.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
               .groupBy("id").agg(F.count("*").alias("own")))
-    sizes = found.groupBy("id").agg(F.count("*").alias("size"))
-    return sizes.join(single, "id", "left").select("id", "size", F.coalesce("own", F.lit(0)).alias("own"))
+    bit = F.expr("shiftleft(1L, CAST(shiftright(shingle, 4) & 63 AS INT))")
+    marks = [F.bit_xor(F.when(F.col("shingle") % MARK_WORDS == k, bit).otherwise(F.lit(0).cast("long"))) for k in range(MARK_WORDS)]
+    sizes = found.groupBy("id").agg(F.count("*").alias("size"), F.array(*marks).alias("marks"))
+    return sizes.join(single, "id", "left").select("id", "size", F.coalesce("own", F.lit(0)).alias("own"), "marks")
 
 
 def _ordered(a: str, b: str) -> list[Column]:
@@ -182,8 +189,10 @@ def linked_documents(sketches: DataFrame, texts: DataFrame) -> DataFrame:
         # A member leads once: in the round that its place in the group, by a hash, falls to.
         place = F.pmod(F.xxhash64("id"), F.col("n"))
         fresh = members.where((place >= led) & (place < limit)).select(
-            "band", F.col("id").alias("leader"), F.col("class").alias("own_class"), F.col("far").alias("own_far"), F.col("near").alias("own_near"))
+            "band", F.col("id").alias("leader"), *[F.col(c).alias(f"own_{c}") for c in ("class", "far", "near", "room", "marks")])
+        differ = sum(F.bit_count(F.get("marks", F.lit(k)).bitwiseXOR(F.get("own_marks", F.lit(k)))) for k in range(MARK_WORDS))
         pairs = stored(members.join(fresh, "band").where("class <> own_class AND far + own_near <= 0 AND near + own_far <= 0")
+                       .where(differ <= F.col("room") + F.col("own_room"))
                        .select(*_ordered("id", "leader")).distinct(), "candidates")
         found = stored(_compare(pairs, sets).where("similar"), "similar")
         if not found.isEmpty():
@@ -200,7 +209,8 @@ def _with_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
 def _open_members(members: DataFrame, compared: DataFrame, classes: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """Members of groups with several classes, with bounds on how much they differ from others.
 
-    Two members can only be similar if ``far`` of each and ``near`` of the other add up to 0 or less.
+    Two members can only be similar if ``far`` of each and ``near`` of the other add up to 0 or less,
+    and if their ``marks`` differ in no more bits than both have ``room`` for.
     """
     placed = _with_classes(members, classes)
     mixed = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
@@ -208,7 +218,8 @@ def _open_members(members: DataFrame, compared: DataFrame, classes: DataFrame, t
     counts = scratch.keep(_own_shingles(texts, found.select("a").union(found.select("b")).distinct().withColumnRenamed("a", "id")), "own")
     room = MAX_APART * F.col("size") + 1e-6
     return (found.join(compared, ["a", "b"]).join(counts, "id")
-            .select("band", "n", "id", (F.col("apart") - room).alias("far"), (2 * F.col("own") - F.col("apart") - room).alias("near")))
+            .select("band", "n", "id", (F.col("apart") - room).alias("far"), (2 * F.col("own") - F.col("apart") - room).alias("near"),
+                    room.alias("room"), "marks"))
 
 
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
