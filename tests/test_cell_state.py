@@ -26,5 +26,6 @@ def test_means_stay_current(spark, tmp_path):
     assert spark_rows(read_cell_years(spark, means)) == spark_rows(cell_annual_means(everything))
     changed = spark.read.parquet(means).where("batch = 1").collect()
     assert {(r.lat, r.lon, r.year) for r in changed} == {(0.5, 0.5, 1990), (3.5, 3.5, 2000), (0.5, 1.5, 2000)} and len(changed) == 3
+    assert [r.n_steps for r in changed] == [1, 1, 1]  # what the batch adds, not all steps of the year again
     land(first[:9])
     assert spark.read.parquet(means).where("batch > 1").isEmpty()
