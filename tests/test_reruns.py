@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from climatlas.plans import county
 from climatlas.plans.annual import read_annual_table, run_annual_ingest
 from climatlas.plans.county import county_annual_plan, read_county_annual, run_county_annual_build
 from climatlas.streaming.csv_stream import CsvStreamTables, csv_batch_handler, read_stream_long, read_stream_rejects
@@ -89,6 +90,17 @@ def test_unchanged_stores_are_not_built_again(spark, grids, tmp_path):
     assert files()["A"] != first["A"]
 
 
+def test_daily_rows_are_read_once_for_all_batches(spark, grids, tmp_path, monkeypatch):
+    """Also after a stop: the means that it left are committed as they are."""
+    passes, outlines = [], _outlines(spark, (0, 2))
+    monkeypatch.setattr(county, "distinct_rows", lambda rows, read=county.distinct_rows: passes.append(1) or read(rows))
+    for stop in (1, None):
+        table = run_county_annual_build(spark, grids[1], outlines, str(tmp_path), stores_per_batch=1, stop_after_batches=stop)
+        models = {r.model for r in read_county_annual(spark, table).select("model").collect()}
+        assert models == ({"A"} if stop else {"A", "B"}) and len(passes) == 1
+    assert spark_rows(read_county_annual(spark, table)) == spark_rows(county_annual_plan(spark, grids[1], outlines))
+
+
 def test_rows_changed_in_place_are_built_again(spark, tmp_path):
     """The same number of rows and the same landing time, but another value."""
     features = spark.createDataFrame([feature(1, "48001", "All", "Polygon", [box(0, 0, 4, 4)])], FEATURE_SCHEMA)
