@@ -1,6 +1,6 @@
-"""How the grid queries spread their work: names parsed once. All rows are made up."""
+"""How the grid queries spread their work: names parsed once, rows shuffled once. All rows are made up."""
 
-from climatlas.plans.grid import store_catalog
+from climatlas.plans.grid import grid_duplicate_audit, store_catalog
 from tests.fixtures import GRID_SCHEMA, grid_rows, write_tables
 
 
@@ -18,3 +18,11 @@ def test_store_names_are_parsed_once_each(spark, tmp_path, capsys):
     above, below = optimized.split("Aggregate [store", 1)
     assert "split(" in above and "split(" not in below
     assert [r.store for r in valid.collect()] == ["tas/M_hist_r1_g"]
+
+
+def test_audited_rows_are_shuffled_once(spark, tmp_path, capsys):
+    rows = grid_rows("tas/M_hist_r1_g", ["2000-01-01"], lambda t, r, c: 1.0)
+    folder = write_tables(spark, str(tmp_path), {"grid_daily": (rows + rows[:3], GRID_SCHEMA)})
+    audit = grid_duplicate_audit(spark, folder)
+    assert _plan(audit, capsys, "simple").count("Exchange hashpartitioning") == 2  # the rows, then one count for each store
+    assert [tuple(r) for r in audit.collect()] == [("tas/M_hist_r1_g", 19, 16, 3, 0)]
