@@ -1,6 +1,6 @@
 """How the grid queries spread their work: names parsed once, rows shuffled once. All rows are made up."""
 
-from climatlas.plans.grid import grid_duplicate_audit, store_catalog
+from climatlas.plans.grid import grid_duplicate_audit, store_catalog, with_store_keys
 from tests.fixtures import GRID_SCHEMA, grid_rows, write_tables
 
 
@@ -20,6 +20,14 @@ def test_store_names_are_parsed_once_each(spark, tmp_path, capsys):
     assert [r.store for r in valid.collect()] == ["tas/M_hist_r1_g"]
 
 
+def test_a_row_splits_its_store_name_once(spark, tmp_path, capsys):
+    rows = grid_rows("tas/M_hist_r1_g", ["2000-01-01"], lambda t, r, c: 1.0)
+    folder = write_tables(spark, str(tmp_path), {"grid_daily": (rows, GRID_SCHEMA)})
+    keyed = with_store_keys(spark.read.parquet(f"{folder}/grid_daily.parquet").select("store"))
+    assert _plan(keyed, capsys, "simple").count("split(") == 1
+    assert {tuple(r) for r in keyed.collect()} == {("tas/M_hist_r1_g", "M", "hist", "tas", "r1", "g")}
+
+
 def test_audited_rows_are_shuffled_once(spark, tmp_path, capsys):
     rows = grid_rows("tas/M_hist_r1_g", ["2000-01-01"], lambda t, r, c: 1.0)
     folder = write_tables(spark, str(tmp_path), {"grid_daily": (rows + rows[:3], GRID_SCHEMA)})
