@@ -202,8 +202,11 @@ def linked_documents(sketches: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _with_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
-    return (members.join(classes, members.id == classes.node, "left")
-            .select(*members.columns, F.coalesce("component", "id").alias("class")))
+    """``members`` with the class of each; a document is looked up once for all groups it belongs to."""
+    groups = members.groupBy("id").agg(F.collect_list(F.struct(*[c for c in members.columns if c != "id"])).alias("groups"))
+    return (groups.join(classes, groups.id == classes.node, "left")
+            .select("id", F.coalesce("component", "id").alias("class"), F.inline("groups"))
+            .select(*members.columns, "class"))
 
 
 def _open_members(members: DataFrame, compared: DataFrame, classes: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:

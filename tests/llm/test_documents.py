@@ -15,13 +15,14 @@ import corpus_pipeline
 from climatlas.llm.context_tree import score_texts
 from climatlas.llm.fingerprints import fingerprint, fingerprint_documents, likeness
 from climatlas.llm.key_filter import rows_with_keys
-from climatlas.llm.near_dedup import near_duplicate_classes
+from climatlas.llm.near_dedup import _with_classes, near_duplicate_classes
 from climatlas.llm.packing import default_tokenizer, pack_documents
 from climatlas.llm.piece_encoding import CharacterMap, encode_documents
 from climatlas.llm.quality_classifier import score_quality
 from climatlas.llm.quality_rules import measure_quality
 from climatlas.llm.sharding import shard_documents
 from climatlas.llm.substring_dedup import remove_passages, repeated_passages
+from tests.oracle import plan_text
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, block int, size string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -225,3 +226,11 @@ def test_pipeline_stages(spark, data_root):
         kept = stage(spark, documents, data_dir)
         assert kept.columns == documents.columns and 0 < kept.count() <= documents.count()
     assert corpus_pipeline.run(spark, data_dir).count() > 0
+
+
+def test_a_document_is_looked_up_once_for_all_its_groups(spark):
+    members = spark.createDataFrame([(b, i) for i in (1, 2) for b in range(24)], "band long, id long")
+    placed = _with_classes(members, spark.createDataFrame([(2, 0)], "node long, component long"))
+    assert sorted(map(tuple, placed.collect())) == sorted((b, i, {1: 1, 2: 0}[i]) for i in (1, 2) for b in range(24))
+    below = plan_text(placed, "simple").split("LeftOuter")[1]
+    assert "collect_list" in below
