@@ -30,7 +30,7 @@ from climatlas.operators.aggregation import baseline_mean, ensemble_mean, period
 from climatlas.operators.lookups import attach_labels
 from climatlas.plans.annual import load_annual
 from climatlas.plans.grid import (CELL, LANDED, SCAN_COLUMNS, cell_annual_means, distinct_rows,
-                                  grid_cell_table, rows_of_stores, store_catalog, valid_rows, with_store_keys)
+                                  grid_cell_table, rows_of_stores, store_catalog, valid_rows, with_group_keys, with_store_keys)
 from climatlas.plans.regions import cell_mask, state_regions
 from climatlas.session import new_work_dir
 from climatlas.sinks.storage import delete_own_path, list_names, path_exists, rename_path
@@ -104,26 +104,30 @@ def county_annual_from(clean: DataFrame, mask: DataFrame) -> DataFrame:
 
 
 def county_annual_plan(spark: SparkSession, grid: DataFrame, features: DataFrame,
-                       variable: str | None = None, scenarios: Sequence[str] | None = None) -> DataFrame:
+                       variable: str | None = None, scenarios: Sequence[str] | None = None,
+                       models: Sequence[str] | None = None) -> DataFrame:
     """The whole county annual table as one lazy plan (no output written).
 
-    With ``variable`` or ``scenarios`` only the stores of these are read.
+    With ``variable``, ``scenarios`` or ``models`` only the stores of these are read.
     """
     check_store_keys(grid)
     regions = state_regions(features)
     check_name_conflicts(regions)
+    chosen = F.lit(True)
     if variable is not None:
-        grid = grid.where(store_variable("store") == variable)
+        chosen = chosen & (F.col("variable") == variable)
     if scenarios is not None:
-        grid = grid.where(F.get(store_name_parts("store"), F.lit(1)).isin(list(scenarios)))
-    rows = valid_rows(spark, grid)
+        chosen = chosen & F.col("scenario").isin(list(scenarios))
+    if models is not None:
+        chosen = chosen & F.col("model").isin(list(models))
+    rows = valid_rows(spark, grid, chosen)
     return county_annual_from(distinct_rows(rows), cell_mask(grid_cell_table(rows), regions))
 
 
 def load_county_annual(spark: SparkSession, data_dir: str, variable: str | None = None,
-                       scenarios: Sequence[str] | None = None) -> DataFrame:
+                       scenarios: Sequence[str] | None = None, models: Sequence[str] | None = None) -> DataFrame:
     return county_annual_plan(spark, read_table(spark, data_dir, "grid_daily"),
-                              read_table(spark, data_dir, "county_features"), variable, scenarios)
+                              read_table(spark, data_dir, "county_features"), variable, scenarios, models)
 
 
 def store_states(grid: DataFrame, features: DataFrame) -> DataFrame:
@@ -297,8 +301,7 @@ BASELINE_START, BASELINE_END = 1980, 2014
 def grid_county_period_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default ensemble map computed from the grid-built county annual table."""
     members = read_members(spark, data_dir)
-    annual = load_county_annual(spark, data_dir, GRID_MAP_VARIABLE, [GRID_MAP_SCENARIO]).where(
-        F.col("model").isin(members))
+    annual = load_county_annual(spark, data_dir, GRID_MAP_VARIABLE, [GRID_MAP_SCENARIO], members)
     per_model = (period_mean(annual, ["model", "fips", "county"], GRID_MAP_START, GRID_MAP_END)
                  .withColumn("value", to_display_units("value", F.lit(GRID_MAP_VARIABLE))))
     return ensemble_mean(per_model, ["fips", "county"]).select(
@@ -308,8 +311,7 @@ def grid_county_period_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_chart(spark: SparkSession, data_dir: str, place: list[str]) -> DataFrame:
     """Member series, ensemble and baseline of every ``place``: county columns, or none for
     the unweighted mean of all counties."""
-    annual = load_county_annual(spark, data_dir, GRID_MAP_VARIABLE, ["hist", GRID_MAP_SCENARIO]).where(
-        F.col("model").isin(read_members(spark, data_dir)))
+    annual = load_county_annual(spark, data_dir, GRID_MAP_VARIABLE, ["hist", GRID_MAP_SCENARIO], read_members(spark, data_dir))
     per_year = annual.groupBy(*place, "model", "scenario", "year").agg(F.avg("value").alias("value"))
     priority = F.when(F.col("scenario") == "hist", 0).otherwise(1)
     # With no place at all the constant is the one group of the baseline.
@@ -357,7 +359,8 @@ def grid_layers_from(annual: DataFrame, members: list[str], periods: DataFrame,
 
 def grid_atlas_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled ensemble map built from the grid instead of the downloaded files."""
-    return grid_layers_from(load_county_annual(spark, data_dir), read_members(spark, data_dir),
+    members = read_members(spark, data_dir)
+    return grid_layers_from(load_county_annual(spark, data_dir, models=members), members,
                             read_table(spark, data_dir, "map_periods"),
                             read_table(spark, data_dir, "atlas_variables"),
                             read_table(spark, data_dir, "atlas_scenarios"))
@@ -406,12 +409,12 @@ def county_monthly_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     period and, in display units, the models. Rows are reduced to one for each cell, year
     and month in the tasks that remove repeats, before any further shuffle.
     """
-    rows = valid_rows(spark, read_table(spark, data_dir, "grid_daily"))
+    members = F.col("model").isin(read_members(spark, data_dir))
+    rows = valid_rows(spark, read_table(spark, data_dir, "grid_daily"), members)
     mask = cell_mask(grid_cell_table(rows), state_regions(read_table(spark, data_dir, "county_features")))
-    cells = with_store_keys(distinct_rows(rows).groupBy("store", "lat", "lon", "year", month_of_time("time").alias("month"))
-                            .agg(F.avg("value").alias("value")))
-    months = (cells.where(F.col("model").isin(read_members(spark, data_dir)))
-              .join(mask.where("fips IS NOT NULL"), CELL)
+    cells = with_group_keys(distinct_rows(rows).groupBy("store", "lat", "lon", "year", month_of_time("time").alias("month"))
+                            .agg(F.count("*").alias("n_steps"), F.avg("value").alias("value")), "n_steps")
+    months = (cells.join(mask.where("fips IS NOT NULL"), CELL)
               .groupBy("model", "scenario", "variable", "fips", "year", "month").agg(F.avg("value").alias("value")))
     periods = broadcast_lookup(read_table(spark, data_dir, "map_periods")
                                .select("period", "is_hist", "start_year", "end_year"))

@@ -1,5 +1,6 @@
 """How the grid queries spread their work: names parsed once, rows shuffled once. All rows are made up."""
 
+from climatlas.plans import grid
 from climatlas.plans.grid import grid_duplicate_audit, store_catalog, with_store_keys
 from tests.fixtures import GRID_SCHEMA, grid_rows, write_tables
 
@@ -34,3 +35,21 @@ def test_audited_rows_are_shuffled_once(spark, tmp_path, capsys):
     audit = grid_duplicate_audit(spark, folder)
     assert _plan(audit, capsys, "simple").count("Exchange hashpartitioning") == 2  # the rows, then one count for each store
     assert [tuple(r) for r in audit.collect()] == [("tas/M_hist_r1_g", 19, 16, 3, 0)]
+
+
+def test_repeats_are_removed_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(grid, "ROWS_PER_TASK", 8)
+    days = [f"2000-01-{d:02d}" for d in range(1, 9)]
+    rows = grid_rows("tas/M_hist_r1_g", days, lambda t, r, c: 1.0)
+    clean = grid.distinct_rows(spark.createDataFrame(rows + rows[:20], GRID_SCHEMA))
+    assert clean.count() == len(rows)
+    assert clean.rdd.getNumPartitions() > len(rows) // 8
+
+
+def test_filters_on_keys_do_not_parse_names_in_every_row(spark, capsys):
+    rows = spark.createDataFrame(grid_rows("tas/M_hist_r1_g", ["2000-01-01"], lambda t, r, c: 1.0), GRID_SCHEMA)
+    for groups in (grid.cell_annual_means(grid.distinct_rows(rows)), grid.grid_cell_table(rows)):
+        found = groups.where("grid = 'g'")
+        optimized = _plan(found, capsys, "extended").split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+        assert "split(" not in optimized.split("Aggregate [store")[-1]
+        assert found.count() == groups.count() == 16
