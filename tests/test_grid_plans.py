@@ -53,3 +53,11 @@ def test_filters_on_keys_do_not_parse_names_in_every_row(spark, capsys):
         optimized = _plan(found, capsys, "extended").split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
         assert "split(" not in optimized.split("Aggregate [store")[-1]
         assert found.count() == groups.count() == 16
+
+
+def test_completeness_counts_time_steps_and_cells_without_copying_rows(spark, tmp_path, capsys):
+    rows = grid_rows("tas/M_hist_r1_g", ["2000-01-01", "2000-01-02"], lambda t, r, c: None if r == c == 0 else 1.0)
+    folder = write_tables(spark, str(tmp_path), {"grid_daily": (rows + rows[:3], GRID_SCHEMA)})
+    report = grid.grid_completeness(spark, folder)
+    assert "Expand" not in _plan(report, capsys, "simple")
+    assert [tuple(r)[5:] for r in report.collect()] == [(2000, 2, 16, 30, 2)]
