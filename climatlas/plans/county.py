@@ -29,7 +29,7 @@ from climatlas.functions.units import to_display_units, year_of_time
 from climatlas.operators.aggregation import baseline_mean, ensemble_mean, period_mean
 from climatlas.operators.lookups import attach_labels
 from climatlas.plans.annual import load_annual
-from climatlas.plans.grid import (CELL, LANDED, SCAN_COLUMNS, cell_annual_means, distinct_rows,
+from climatlas.plans.grid import (CELL, LANDED, cell_annual_means, distinct_rows,
                                   grid_cell_table, rows_of_stores, store_catalog, valid_rows, with_group_keys, with_store_keys)
 from climatlas.plans.regions import cell_mask, state_regions
 from climatlas.session import new_work_dir
@@ -380,21 +380,37 @@ def grid_vs_csv_check(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("csv_value") - F.col("grid_value")).alias("diff")))
 
 
-def masked_clean_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean grid rows labelled with their county (cells outside every county dropped)."""
-    grid = read_table(spark, data_dir, "grid_daily")
-    rows = valid_rows(spark, grid)
-    mask = cell_mask(grid_cell_table(rows), state_regions(read_table(spark, data_dir, "county_features")))
-    clean = with_store_keys(distinct_rows(rows)).select(*SCAN_COLUMNS)
-    return clean.join(mask, CELL).where(F.col("fips").isNotNull())
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df``, stored and read back, so that what uses it several times does not compute it again."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def masked_clean_grid(spark: SparkSession, data_dir: str, together: Sequence[str] = ("store", "lat", "lon")) -> DataFrame:
+    """Clean grid rows labelled with their county (cells outside every county dropped).
+
+    Names are parsed and counties looked up once for each cell of a store, not in every row.
+    ``dataset`` is the first store with the same model, scenario and variable. Rows that are equal in
+    ``together`` lie in one task.
+    """
+    rows = valid_rows(spark, read_table(spark, data_dir, "grid_daily"))
+    cells = written_once(with_group_keys(rows.groupBy("store", "lat", "lon").agg(F.count("*").alias("n_rows")), "n_rows"), "store-cells")
+    mask = cell_mask(grid_cell_table(cells), state_regions(read_table(spark, data_dir, "county_features")))
+    dataset = F.min("store").over(Window.partitionBy(*COUNTY_ANNUAL_KEYS)).alias("dataset")
+    places = written_once(cells.select("*", dataset).join(mask.where("fips IS NOT NULL"), CELL).drop("n_rows"), "store-places")
+    return distinct_rows(rows, together).join(broadcast_lookup(places), ["store", "lat", "lon"])
 
 
 def county_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily county means: one value per store, time step and county."""
-    rows = masked_clean_grid(spark, data_dir)
-    return rows.groupBy("model", "scenario", "variable", "time", "year", "fips").agg(
-        F.count("value").alias("n_cells"), F.avg("value").alias("value")).select(
-        "model", "scenario", "variable", "time", "year", "fips", "n_cells", "value")
+    # First within each store, which needs no further shuffle of daily rows.
+    sums = masked_clean_grid(spark, data_dir, ["store", "time"]).groupBy("store", "dataset", "time", "fips").agg(
+        F.count("value").alias("n_cells"), F.sum("value").alias("total"))
+    means = sums.groupBy("dataset", "time", "fips").agg(
+        F.count("*").alias("n_stores"), F.sum("n_cells").alias("n_cells"), F.try_divide(F.sum("total"), F.sum("n_cells")).alias("value"))
+    return with_group_keys(means.withColumnRenamed("dataset", "store"), "n_stores").select(
+        "model", "scenario", "variable", "time", year_of_time("time").alias("year"), "fips", "n_cells", "value")
 
 
 def month_of_time(time: str) -> Column:

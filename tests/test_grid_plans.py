@@ -1,8 +1,8 @@
 """How the grid queries spread their work: names parsed once, rows shuffled once. All rows are made up."""
 
-from climatlas.plans import grid
+from climatlas.plans import county, grid
 from climatlas.plans.grid import grid_duplicate_audit, store_catalog, with_store_keys
-from tests.fixtures import GRID_SCHEMA, grid_rows, write_tables
+from tests.fixtures import FEATURE_SCHEMA, GRID_SCHEMA, box, feature, grid_rows, write_tables
 
 
 def _plan(df, capsys, mode):
@@ -61,3 +61,19 @@ def test_completeness_counts_time_steps_and_cells_without_copying_rows(spark, tm
     report = grid.grid_completeness(spark, folder)
     assert "Expand" not in _plan(report, capsys, "simple")
     assert [tuple(r)[5:] for r in report.collect()] == [(2000, 2, 16, 30, 2)]
+
+
+def test_daily_rows_find_their_county_without_parsing_names(spark, tmp_path, capsys):
+    def store(name, value):
+        return grid_rows(name, ["2000-01-01", "2000-01-02"], lambda t, r, c: value)
+
+    # Two members of one dataset and another dataset; the county holds four of the sixteen cells.
+    rows = store("tas/M_hist_r1_g", 1.0) + store("tas/M_hist_r2_g", 4.0) + store("tas/N_hist_r1_g", None)
+    folder = write_tables(spark, str(tmp_path), {
+        "grid_daily": (rows + rows[:5], GRID_SCHEMA),
+        "county_features": ([feature(0, "48001", "A", "Polygon", [box(0, 0, 2, 2)])], FEATURE_SCHEMA)})
+    plan = _plan(county.masked_clean_grid(spark, folder), capsys, "simple")
+    assert "split(" not in plan and plan.count("REPARTITION") == 1
+    assert sorted(tuple(r) for r in county.county_daily_series(spark, folder).collect()) == [
+        (m, "hist", "tas", t, 2000, "48001", n, v)
+        for m, n, v in (("M", 8, 2.5), ("N", 0, None)) for t in ("2000-01-01", "2000-01-02")]
