@@ -480,8 +480,7 @@ def approx_daily_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     paired = rows.join(periods, ((F.col("scenario") == F.lit("hist")) == F.col("is_hist"))
                        & F.col("year").between(F.col("start_year"), F.col("end_year")))
     q = F.percentile_approx("value", QUANTILES, QUANTILE_ACCURACY)
-    agg = paired.groupBy("model", "scenario", "variable", "period", "fips").agg(
-        F.count(F.lit(1)).alias("n"), q.alias("q"))
-    return agg.select("model", "scenario", "variable", "period", "fips", "n",
+    agg = paired.groupBy("dataset", "period", "fips").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+    return with_group_keys(agg.withColumnRenamed("dataset", "store"), "n").select("model", "scenario", "variable", "period", "fips", "n",
                       F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"),
                       F.col("q")[2].alias("p90"))
