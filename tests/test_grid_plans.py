@@ -2,6 +2,7 @@
 
 from climatlas.plans import county, grid
 from climatlas.plans.grid import grid_duplicate_audit, store_catalog, with_store_keys
+from climatlas.streaming.grid_stream import GridStreamTables, _land_batch
 from tests.fixtures import FEATURE_SCHEMA, GRID_SCHEMA, box, feature, grid_rows, write_tables
 
 
@@ -77,3 +78,21 @@ def test_daily_rows_find_their_county_without_parsing_names(spark, tmp_path, cap
     assert sorted(tuple(r) for r in county.county_daily_series(spark, folder).collect()) == [
         (m, "hist", "tas", t, 2000, "48001", n, v)
         for m, n, v in (("M", 8, 2.5), ("N", 0, None)) for t in ("2000-01-01", "2000-01-02")]
+
+
+def test_names_of_a_landed_batch_are_put_together_in_one_task(spark, tmp_path):
+    rows = grid_rows("tas/M_hist_r1_g", ["2000-01-01"], lambda t, r, c: 1.0) + grid_rows("bad", ["2000-01-01"], lambda t, r, c: 1.0)
+    tables = GridStreamTables(str(tmp_path))
+    batch, cached = spark.createDataFrame(rows, GRID_SCHEMA), []
+    frame = type(batch)
+    persist = frame.persist
+    try:
+        frame.persist = lambda df, *level: cached.append(df.rdd.getNumPartitions()) or persist(df, *level)
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        _land_batch(batch, 0, tables)
+    finally:
+        frame.persist = persist
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert cached == [1]
+    assert [r.store for r in spark.read.parquet(tables.rejects).collect()] == ["bad"]
+    assert spark.read.parquet(tables.landed).count() == 16
